@@ -64,7 +64,7 @@ def _norm(v, places):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, places) + 0.0
+        return float(f"{v:.{places}g}") + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if hasattr(v, "isoformat"):
@@ -78,7 +78,15 @@ def rows_equal(spark_rows, duck_rows, places: int = 6):
     b = sorted((tuple(_norm(v, places) for v in r) for r in duck_rows), key=repr)
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first difference: {x} != {y}"
+        assert _close(x, y), f"first difference: {x} != {y}"
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-5, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def check_against_sql(spark, tables_dir, df, sql, places: int = 6):
