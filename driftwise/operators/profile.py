@@ -71,7 +71,7 @@ def column_cardinality(df: DataFrame, top: int = 50, approx: bool = False) -> Da
             F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
                                 for c in cols])).alias("_e")
         ).select("_e.*").filter(F.col("v").isNotNull())
-        counts = pairs.groupBy("column_name", "v").agg().groupBy("column_name").agg(
+        counts = pairs.distinct().groupBy("column_name").agg(
             F.count(F.lit(1)).cast("bigint").alias("distinct_values")
         )
         # Columns that are null on every row still get a row with 0.

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from driftwise.functions.columns import error01, log_loss_term
 from driftwise.operators import evaluation as ev
+from driftwise.operators import profile as _pr
 from driftwise.operators.ensemble import weighted_vote_columns
 from driftwise.operators.ordering import keyed_history, stream_prefix as take_prefix
+from driftwise.operators.selection import information_gain as _information_gain, rank_features as _rank
+from driftwise.operators.trees import Leaf, Split, score_tree
 from driftwise.operators.windows import local_ctr
-from driftwise.plans.sql_common import IMPRESSIONS_STREAM_SQL, STAND_IN_PREDICTIONS_SQL
 from driftwise.plans.materialize import materialize
-from driftwise.sources.click_logs import load_impressions_stream
+from driftwise.plans.sql_common import IMPRESSIONS_DEDUP_SQL, IMPRESSIONS_STREAM_SQL, STAND_IN_PREDICTIONS_SQL
+from driftwise.sources.click_logs import CATEGORICAL_LOG_COLUMNS, impressions_rows, load_impressions_stream, read_table
 
 # Window of the stand-in predictor: previous rows of the same site.
 STAND_IN_WINDOW = 1000
@@ -250,3 +253,131 @@ m AS (
 SELECT seq, p_site, p_app, p_model,
        least(greatest((1.0 * p_site + 0.5 * p_app + 0.25 * p_model) / 1.75, 0.0), 1.0) AS p
 FROM m"""
+
+
+# ------------------------------------------------------------------ profiling
+
+
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "impressions")
+
+
+def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column of the raw log: stored type, row count, non-null count and mean."""
+    return _pr.table_profile(_raw(spark, tables_dir))
+
+
+def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and percent per click value of the raw log (null clicks left out)."""
+    return _pr.class_balance(_raw(spark, tables_dir), "click")
+
+
+CLASS_BALANCE_SQL = """SELECT click, count(*) AS rows, 100.0 * count(*) / sum(count(*)) OVER () AS percent
+FROM impressions WHERE click IS NOT NULL GROUP BY click"""
+
+
+def column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct non-null values per column of the raw log, largest first, top 50."""
+    return _pr.column_cardinality(_raw(spark, tables_dir), 50)
+
+
+_ALL_IMPRESSION_COLUMNS = ["id", "click", "hour"] + CATEGORICAL_LOG_COLUMNS + ["line_no"]
+
+COLUMN_CARDINALITY_SQL = "SELECT * FROM (SELECT row_number() OVER (ORDER BY distinct_values DESC, column_name)::INT AS rank, column_name, distinct_values FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values FROM impressions" for c in _ALL_IMPRESSION_COLUMNS
+) + ")) WHERE rank <= 50"
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) AS row_count, count({c}) AS non_null, "
+    + (f"avg({c})::DOUBLE" if t != "string" else "NULL::DOUBLE") + " AS mean FROM impressions"
+    for c, t in [("id", "string"), ("click", "int"), ("hour", "string")]
+    + [(c, "string") for c in CATEGORICAL_LOG_COLUMNS] + [("line_no", "bigint")]
+)
+
+
+def _deduped(spark: SparkSession, tables_dir: str, require_valid_hour: bool) -> DataFrame:
+    return impressions_rows(_raw(spark, tables_dir), require_valid_hour)
+
+
+def ctr_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click-through rate in percent per hour of day (valid hours, repeated ids once)."""
+    rows = _deduped(spark, tables_dir, True).withColumn("hour_of_day", F.substring("hour", 7, 2).cast("int"))
+    return _pr.ctr_by(rows, ["hour_of_day"], "click")
+
+
+CTR_BY_HOUR_OF_DAY_SQL = f"""WITH {IMPRESSIONS_STREAM_SQL}
+SELECT substr(hour, 7, 2)::INT AS hour_of_day, count(*) AS impressions, 100.0 * avg(click) AS ctr_percent
+FROM stream GROUP BY 1"""
+
+
+def ctr_by_banner_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click-through rate in percent per banner position (repeated ids once)."""
+    return _pr.ctr_by(_deduped(spark, tables_dir, False), ["banner_pos"], "click")
+
+
+CTR_BY_BANNER_POSITION_SQL = f"""WITH {IMPRESSIONS_DEDUP_SQL}
+SELECT banner_pos, count(*) AS impressions, 100.0 * avg(click) AS ctr_percent FROM impressions_dedup GROUP BY 1"""
+
+
+def label_counts_by_site_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per site category and click value, one column per click value."""
+    return _pr.label_counts_by(_deduped(spark, tables_dir, False), "site_category", "click")
+
+
+LABEL_COUNTS_BY_SITE_CATEGORY_SQL = f"""WITH {IMPRESSIONS_DEDUP_SQL}
+SELECT site_category, count(*) FILTER (WHERE click = 0) AS not_clicked, count(*) FILTER (WHERE click = 1) AS clicked
+FROM impressions_dedup GROUP BY 1"""
+
+
+# A small fixed tree over raw impression columns, used to check scoring end to end.
+GIVEN_TREE = Split(
+    "banner_pos", "1",
+    Leaf("A", (70.0, 30.0)),
+    Split("device_conn_type", "0", Leaf("B", (85.0, 15.0)),
+          Split("device_conn_type", "2", Leaf("C", (0.0, 0.0)), Leaf("D", None))),
+)
+
+
+def fixed_tree_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaf and click probability of every impression under a given decision tree."""
+    rows = _deduped(spark, tables_dir, False)
+    return score_tree(rows, GIVEN_TREE).select("line_no", "leaf", "p")
+
+
+FIXED_TREE_SCORING_SQL = f"""WITH {IMPRESSIONS_DEDUP_SQL}
+SELECT line_no,
+       CASE WHEN banner_pos = '1' THEN 'A' WHEN device_conn_type = '0' THEN 'B'
+            WHEN device_conn_type = '2' THEN 'C' ELSE 'D' END AS leaf,
+       CASE WHEN banner_pos = '1' THEN 0.3 WHEN device_conn_type = '0' THEN 0.15 ELSE 0.5 END::DOUBLE AS p
+FROM impressions_dedup"""
+
+
+def information_gain_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IG (bits) of each raw categorical column about click, each taken as nominal, ranked."""
+    rows = _deduped(spark, tables_dir, False)
+    nominal = [(i, F.col(c)) for i, c in enumerate(CATEGORICAL_LOG_COLUMNS)]
+    ig = _information_gain(rows, [], nominal, label="click")
+    names = F.element_at(F.array(*[F.lit(c) for c in CATEGORICAL_LOG_COLUMNS]), F.col("feature") + 1)
+    return _rank(ig).select("rank", names.alias("feature_name"), "ig")
+
+
+def _ig_sql() -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT {i} AS feature, '{c}' AS feature_name, {c} AS v, click FROM impressions_dedup"
+        for i, c in enumerate(CATEGORICAL_LOG_COLUMNS)
+    )
+    return f"""WITH {IMPRESSIONS_DEDUP_SQL},
+long AS ({parts}),
+hy AS (SELECT -sum(c / n * log2(c / n)) AS hy FROM (SELECT count(*) AS c, sum(count(*)) OVER () AS n FROM impressions_dedup GROUP BY click)),
+g AS (SELECT feature, feature_name, v, max(ng2) AS ng, -sum(c / ng2 * log2(c / ng2)) AS hg FROM (
+        SELECT feature, feature_name, v, click, count(*) AS c, sum(count(*)) OVER (PARTITION BY feature, v) AS ng2
+        FROM long WHERE v IS NOT NULL GROUP BY feature, feature_name, v, click) GROUP BY feature, feature_name, v),
+c AS (SELECT feature, feature_name, sum(ng * hg) / sum(ng) AS cond FROM (
+        SELECT feature, feature_name, v, sum(ng) AS ng, max(hg) AS hg FROM g GROUP BY ALL) GROUP BY feature, feature_name),
+f AS (SELECT DISTINCT feature, feature_name FROM long),
+ig AS (SELECT f.feature, f.feature_name, CASE WHEN c.cond IS NULL THEN 0.0 ELSE greatest(0.0, (SELECT hy FROM hy) - c.cond) END AS ig
+       FROM f LEFT JOIN c USING (feature, feature_name))
+SELECT row_number() OVER (ORDER BY round(ig, 12) DESC, feature)::INT AS rank, feature_name, ig FROM ig"""
+
+
+INFORMATION_GAIN_CATEGORICAL_SQL = _ig_sql()

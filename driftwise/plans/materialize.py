@@ -8,13 +8,23 @@ executor recomputes from the landed files instead of from the raw log.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwise.session import job_folder
+from driftwise.session import has_checkpoint_root, job_folder
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder below the checkpoint root and read it back."""
+    """Write ``df`` to a fresh folder below the checkpoint root and read it back.
+
+    Without a configured checkpoint folder (a single-machine session) the
+    result is kept in executor storage instead, which saves the recomputation
+    but not the lineage.
+    """
+    if not has_checkpoint_root(spark):
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
     path = job_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

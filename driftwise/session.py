@@ -42,6 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
