@@ -28,3 +28,16 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = job_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Row bound under which a landed lookup table is broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else
+    unchanged so the join shuffles both sides. Call it on a landed table: the
+    row count is one cheap job over the landed files."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df
