@@ -148,7 +148,7 @@ keep(dataset, model, sel) AS (VALUES
   ('loans_gradual','HAT','none'),('loans_gradual','HT','online_ranking'),('loans_gradual','SRP','none'),('loans_gradual','DASRP','drift_aware_srp')),
 r AS (SELECT r.*, r.model || ' ' || {_LABEL.replace('selector', 'r.selector')} AS method FROM runs r
       JOIN keep k ON k.dataset = r.dataset AND k.model = r.model AND k.sel = lower(trim(r.selector)) WHERE status = 'ok'),
-f AS (SELECT run_id, arg_max(log_loss, instance) AS fl FROM snaps GROUP BY run_id),
+f AS (SELECT run_id, log_loss AS fl FROM snaps QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY instance DESC) = 1),
 t AS (SELECT dataset, method, count(*) AS runs, avg(CASE WHEN isnan(fl) THEN NULL ELSE fl END) AS final_log_loss,
              avg(elapsed_ms) / 1000.0 AS elapsed_s FROM r LEFT JOIN f USING (run_id) GROUP BY 1, 2)
 SELECT t.*, t.elapsed_s / b.elapsed_s AS runtime_ratio
