@@ -57,6 +57,8 @@ def range_buckets(
             F.percentile_approx("_o", probs, 10000).alias("_q")
         ).first()
         bounds = sorted({float(b) for b in (got["_q"] or []) if b is not None})
+    if not bounds:
+        return df.withColumn(bucket_col, F.lit(0))
     splits = [float("-inf")] + bounds + [float("inf")]
     tmp = f"{bucket_col}_in"
     with_in = df.withColumn(tmp, F.col(order_col).cast("double"))
