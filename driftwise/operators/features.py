@@ -68,9 +68,8 @@ def _scatter_udf(n: int):
         b = np.stack(buckets.to_numpy()).astype(np.int64)
         s = np.stack(signs.to_numpy()).astype(np.float64)
         rows = b.shape[0]
-        out = np.zeros((rows, n), dtype=np.float64)
         flat = (np.arange(rows, dtype=np.int64)[:, None] * n + b).ravel()
-        np.add.at(out.reshape(-1), flat, s.ravel())
+        out = np.bincount(flat, weights=s.ravel(), minlength=rows * n).reshape(rows, n)
         return pd.Series(list(out))
 
     return scatter
