@@ -148,6 +148,12 @@ def mixed_log_features(stream: DataFrame, rolling: bool = True, n_hash: int = 10
     return base.select("seq", *names, hashed_name, F.col("label").alias("class"))
 
 
+def assemble_features(named: Sequence[str], hashed: str | None = None) -> Column:
+    """One ``array<double>`` of the named numeric columns followed by the hashed block."""
+    head = F.array(*[F.col(c).cast("double") for c in named])
+    return F.concat(head, F.col(hashed)) if hashed else head
+
+
 def project_features(df: DataFrame, features: str, selected: Sequence[int] | None) -> Column:
     """Values of the ``features`` array at the selected indices in ascending
     order (duplicates ignored); all of them when ``selected`` is None."""

@@ -296,3 +296,23 @@ def drift_top_k(shift: DataFrame, k: int, threshold: float, scope_cols: Sequence
         has = kept.count() > 0
         fallback = ranked.filter(F.col("_r") <= k) if not has else ranked.limit(0)
     return kept.unionByName(fallback).drop("_r")
+
+
+def apply_selections(rows: DataFrame, epochs: DataFrame, every: int, initial: Sequence[int],
+                     seq_col: str = "seq") -> DataFrame:
+    """Each row with the selection in force when it is scored and its model epoch.
+
+    ``epochs`` has (rows_seen, selected, epoch) for re-selections made after
+    every ``every`` rows; a set made after t rows applies from seq = t, so a
+    row reads the set made at floor(seq / every) * every: an equi-join on that
+    key (an as-of join whose steps are known). Rows before the first set get
+    ``initial`` and epoch 0. Broadcast ``epochs`` only when its size is checked.
+    """
+    keyed = rows.withColumn("_t", (F.floor(F.col(seq_col) / every) * every).cast("bigint"))
+    joined = keyed.join(epochs.withColumnRenamed("rows_seen", "_t"), "_t", "left")
+    start = F.array(*[F.lit(int(i)) for i in sorted(initial)])
+    return joined.select(
+        *[c for c in rows.columns],
+        F.coalesce(F.col("epoch"), F.lit(0)).cast("int").alias("epoch"),
+        F.coalesce(F.col("selected"), start).alias("selected"),
+    )

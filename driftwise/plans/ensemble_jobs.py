@@ -68,17 +68,10 @@ def apply_selections(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = materialize(spark, load_display_log_stream(spark, tables_dir), "apply-sel-stream")
     periodic = sel.periodic_top_k(stream, numeric_features(), nominal_features(), TOP_K, WINDOW, WINDOW, label="label")
     epochs = broadcast_if_small(materialize(spark, selection_epochs(periodic, TOP_K), "apply-sel-epochs"))
-    rows = stream.select("seq", "label", feature_texts().alias("_v"),
-                         (F.floor(F.col("seq") / WINDOW) * WINDOW).cast("bigint").alias("rows_seen"))
-    joined = rows.join(epochs, "rows_seen", "left")
-    initial = F.array(*[F.lit(i) for i in range(TOP_K)])
-    selected = F.coalesce(F.col("selected"), initial)
-    return joined.select(
-        "seq",
-        F.coalesce(F.col("epoch"), F.lit(0)).cast("int").alias("epoch"),
-        selected.alias("selected"),
-        F.transform(selected, lambda i: F.col("_v")[i]).alias("values"),
-        "label",
+    rows = stream.select("seq", "label", feature_texts().alias("_v"))
+    applied = sel.apply_selections(rows, epochs, WINDOW, range(TOP_K))
+    return applied.select(
+        "seq", "epoch", "selected", F.transform("selected", lambda i: F.col("_v")[i]).alias("values"), "label"
     )
 
 

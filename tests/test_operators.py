@@ -174,3 +174,35 @@ def test_weighted_vote(spark):
     df = spark.createDataFrame([(0.2, 0.8, 1.0, 3.0), (0.5, 0.5, 0.0, 0.0)], "p1 double, p2 double, w1 double, w2 double")
     got = [r[0] for r in df.select(ens.weighted_vote_columns([(F.col("p1"), F.col("w1")), (F.col("p2"), F.col("w2"))])).collect()]
     assert got[0] == pytest.approx((0.2 + 2.4) / 4.0) and got[1] == 0.5
+
+
+def test_drift_aware_repair_rebuilds_changed_members(spark):
+    from driftwise.operators.backtest import Backtest, BacktestConfig
+
+    rows = _concept(spark, 10, 1)
+    cfg = BacktestConfig(model="DASRP", selector="drift_aware_srp", subspace=5, members=3, reset_ratio=0.5)
+    bt = Backtest(spark, rows, 39, 10, cfg, spark.sparkContext.getCheckpointDir())
+    bt._setup()
+    for m, sub in zip(bt.members, [[0, 1, 2, 3, 4], [5, 6, 7, 8, 9], [0, 5, 6, 7, 8]]):
+        m.subspace = sub
+    before = [m.tree for m in bt.members]
+    bt._repair([0, 1, 2], [10])
+    m0, m1, m2 = bt.members
+    assert {3, 4, 10} <= set(m0.subspace) and len(m0.subspace) == 5 and not {0, 1, 2} & set(m0.subspace)
+    assert m0.tree is not before[0] and m0.weight_floor == cfg.reset_weight
+    assert m1.subspace == [5, 6, 7, 8, 9] and m1.tree is before[1] and m1.weight_floor is None
+    assert set(m2.subspace) == {5, 6, 7, 8, 10} and m2.tree is not before[2] and m2.weight_floor is None
+
+
+def test_apply_selections_matches_brute_force(spark):
+    from driftwise.operators.selection import apply_selections
+
+    rows = spark.range(23).select(F.col("id").alias("seq"))
+    epochs = spark.createDataFrame([(5, [1, 2], 1), (10, [1, 2], 1), (15, [0, 3], 2), (20, [0, 3], 2)],
+                                   "rows_seen bigint, selected array<int>, epoch int")
+    got = {r["seq"]: (r["epoch"], list(r["selected"])) for r in apply_selections(rows, epochs, 5, [0, 1]).collect()}
+    table = {5: ([1, 2], 1), 10: ([1, 2], 1), 15: ([0, 3], 2), 20: ([0, 3], 2)}
+    for s in range(23):
+        made = [t for t in table if t <= s]
+        want = (table[max(made)][1], table[max(made)][0]) if made else (0, [0, 1])
+        assert got[s] == want, s
