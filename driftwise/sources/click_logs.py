@@ -71,13 +71,14 @@ def read_click_tsv(
 def first_delivery_by_id(df: DataFrame, id_col: str = "id", order_col: str = "line_no") -> DataFrame:
     """Keep, per ``id``, the row with the lowest ``line_no``.
 
-    One aggregation: ``min`` over a struct led by ``line_no`` picks the whole
-    first row. Partial aggregation before the shuffle shrinks a hot id to one
-    row per task.
+    A narrow aggregation finds each id's first ``line_no`` (partial
+    aggregation before the shuffle shrinks a hot id to one row per task), and
+    a left-semi join keeps the matching rows. Because the join only filters,
+    Catalyst still prunes the columns later steps never read down to the scan.
+    Relies on (id, line_no) naming one row, as it does in a delivered log.
     """
-    others = [c for c in df.columns if c not in (id_col, order_col)]
-    agg = df.groupBy(id_col).agg(F.min(F.struct(order_col, *others)).alias("_r"))
-    return agg.select(id_col, *[F.col(f"_r.{c}").alias(c) for c in [order_col] + others]).select(*df.columns)
+    firsts = df.groupBy(id_col).agg(F.min(order_col).alias(order_col))
+    return df.join(firsts, [id_col, order_col], "left_semi")
 
 
 def first_delivery_by_content(df: DataFrame, order_col: str = "line_no") -> DataFrame:
