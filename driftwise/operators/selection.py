@@ -72,7 +72,14 @@ def quantile_cuts(long: DataFrame, scope_cols: Sequence[str], bins: int = 10) ->
     scope_cols = list(scope_cols)
     keys = [*scope_cols, "feature"]
     vals = long.filter(F.col("numeric") & F.col("num").isNotNull()).groupBy(*keys, "num").agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = ordered_prefix(vals, keys, "num", {"_before": F.col("_cnt")})
+    if scope_cols:
+        # A scope is a bounded window of rows, so one (scope, feature) group never
+        # holds more distinct values than the window has rows: a plain window suffices.
+        before = Window.partitionBy(*keys).orderBy("num").rowsBetween(Window.unboundedPreceding, -1)
+        ranked = vals.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    else:
+        # One feature over the whole table can have as many values as rows: cut into ranges.
+        ranked = ordered_prefix(vals, keys, "num", {"_before": F.col("_cnt")})
     sizes = vals.groupBy(*keys).agg(F.sum("_cnt").alias("_m"))
     b = F.least(F.lit(bins), F.col("_m"))
     ranks = sizes.filter(b >= 2).select(

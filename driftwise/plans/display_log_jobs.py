@@ -138,7 +138,8 @@ FROM long WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY feature, label"""
 
 # ------------------------------------------------------------------ ranking
 def _ranked_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stream(spark, tables_dir)
+    """The sequenced stream, landed once: ranking reads it in several branches."""
+    return materialize(spark, _stream(spark, tables_dir), "ranked-stream")
 
 
 def quantile_bin_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +163,7 @@ FROM idx JOIN ordered o ON o.feature = idx.feature AND o.pos = floor(idx.i * (id
 
 def information_gain_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Information gain (bits) of each of the 39 features about the label over the whole stream."""
-    rows = display_log_rows(read_table(spark, tables_dir, "display_log"))
+    rows = materialize(spark, display_log_rows(read_table(spark, tables_dir, "display_log")), "ig-rows")
     ig = sel.information_gain(rows, numeric_features(), nominal_features(), label="label", bins=10)
     names = F.element_at(F.array(*[F.lit(c) for c in FEATURE_NAMES]), F.col("feature") + 1)
     return ig.select("feature", names.alias("feature_name"), "ig")
@@ -195,7 +196,7 @@ def selection_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gain_shift_at_midpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IG of each feature on the 5,000 rows before and after an alarm at the stream midpoint."""
-    s = materialize(spark, _ranked_stream(spark, tables_dir), "gain-shift-stream")
+    s = _ranked_stream(spark, tables_dir)
     n_rows = s.count()
     return _gain_shift(s, n_rows)
 
@@ -216,6 +217,6 @@ DRIFT_THRESHOLD = 0.005
 
 def drift_top_k_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-selection after the midpoint alarm from the later ranking and the gain change."""
-    s = materialize(spark, _ranked_stream(spark, tables_dir), "drift-topk-stream")
+    s = _ranked_stream(spark, tables_dir)
     shift = materialize(spark, _gain_shift(s, s.count()), "drift-topk-shift")
     return sel.drift_top_k(shift, TOP_K, DRIFT_THRESHOLD).select("feature", "ig_after", "delta")
