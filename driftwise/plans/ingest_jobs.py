@@ -32,10 +32,11 @@ from driftwise.sources.click_logs import (
 
 
 def _land_sorted(df: DataFrame, path: str) -> None:
-    """Write ``df`` ordered by ``seq``: range partitions by seq, sorted inside,
-    so Parquet row-group statistics on seq prune block reads later."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, "seq").sortWithinPartitions("seq").write.mode("overwrite").parquet(path)
+    """Write a freshly sequenced table ordered by ``seq``. Sequencing leaves
+    whole contiguous seq ranges in each partition, so sorting inside the
+    partitions gives files with tight seq statistics (later block reads are
+    pruned) without a sampling pass over the whole plan."""
+    df.sortWithinPartitions("seq").write.mode("overwrite").parquet(path)
 
 
 def _write_counts(spark: SparkSession, path: str, read: DataFrame, quarantined: DataFrame,

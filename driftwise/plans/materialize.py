@@ -41,3 +41,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def land_by_seq(df: DataFrame, path: str, total: int, partitions: int | None = None) -> None:
+    """Write a stream ordered by its dense ``seq`` (0 .. total - 1) in contiguous ranges.
+
+    Partition i takes seq in [i * total / n, (i + 1) * total / n): range
+    partitioning computed from the known length, so no sampling job has to
+    evaluate the whole plan first. Rows are sorted inside each file, so Parquet
+    row-group statistics on seq prune later block reads.
+    """
+    from pyspark.sql import functions as F
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.least(F.floor(F.col("seq") * F.lit(n) / F.lit(max(int(total), 1))), F.lit(n - 1)).cast("int")
+    df.repartition(n, key).sortWithinPartitions("seq").write.mode("overwrite").parquet(path)
