@@ -206,3 +206,46 @@ def test_apply_selections_matches_brute_force(spark):
         made = [t for t in table if t <= s]
         want = (table[max(made)][1], table[max(made)][0]) if made else (0, [0, 1])
         assert got[s] == want, s
+
+
+def test_graft_replaces_a_subtree_with_consistent_ids(spark):
+    main = HoeffdingTree(3, grace=10)
+    main._split(main.nodes[0], 0, 0.5, np.array([5.0, 1.0]), np.array([1.0, 5.0]))
+    alt = HoeffdingTree(3, grace=10)
+    alt._split(alt.nodes[0], 1, 0.3, np.array([2.0, 0.0]), np.array([0.0, 2.0]))
+    main.graft(main.nodes[0].left, alt)
+    ids = set(main.nodes)
+    for n in main.nodes.values():
+        if not n.is_leaf:
+            assert n.left in ids and n.right in ids
+    left = main.nodes[main.nodes[0].left]
+    assert left.feature == 1 and left.threshold == 0.3 and len(main.leaves()) == 3
+    df = spark.createDataFrame([([0.1, 0.1, 0.0],), ([0.1, 0.9, 0.0],), ([0.9, 0.0, 0.0],)], "features array<double>")
+    got = [r[0] for r in df.select(main.probability_column(F.col("features"))).collect()]
+    assert got == [0.0, 1.0, pytest.approx(5.0 / 6.0)]
+
+
+def test_adaptive_models_recover_after_a_flip(spark):
+    from driftwise.operators.backtest import BacktestConfig, run_backtest
+
+    n, flip = 12000, 6000
+    rng = np.random.default_rng(5)
+    x = rng.random((n, 3))
+    y = (x[:, 0] > 0.5).astype(int)
+    y[flip:] = 1 - y[flip:]
+    pdf = pd.DataFrame({"seq": np.arange(n), "features": [list(map(float, r)) for r in x], "label": y})
+    rows = spark.createDataFrame(pdf, "seq bigint, features array<double>, label int")
+    root = spark.sparkContext.getCheckpointDir()
+
+    def late_accuracy(model: str, **kw) -> float:
+        cfg = BacktestConfig(model=model, block=1000, max_blocks=16, **kw)
+        preds = run_backtest(spark, rows, 3, n, cfg, f"{root}/flip-{model}").predictions
+        late = (F.col("seq") >= flip + 3000) & (F.col("seq") < flip + 6000)
+        return preds.filter(late).select(
+            ((F.col("p") >= 0.5).cast("int") == F.col("label")).cast("double").alias("c")).agg(F.avg("c")).first()[0]
+
+    ht = late_accuracy("HT")
+    hat = late_accuracy("HAT")
+    srp = late_accuracy("SRP", lam=6.0, members=5, subspace=3)
+    assert ht < 0.6
+    assert hat > ht + 0.2 and srp > ht + 0.2
