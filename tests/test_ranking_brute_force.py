@@ -87,3 +87,35 @@ def test_first_periodic_selection_equals_direct_top_k(spark, tables):
     ranked = sorted(gains, key=lambda f: (-round(gains[f], 12), f))[: dl.TOP_K]
     assert list(per[0]["selected"]) == sorted(ranked)
     assert per[0]["changed"] == (sorted(ranked) != list(range(dl.TOP_K)))
+
+
+def test_gain_shift_at_midpoint_equals_direct_computation(spark):
+    tables = os.path.join(data_root(), "sf0.1")
+    stream = dl._stream(spark, tables).toPandas().sort_values("seq")
+    n_rows, n = len(stream), dl.WINDOW
+    t = n_rows // 2
+    got = {r["feature"]: r for r in dl.gain_shift_at_midpoint(spark, tables).collect()}
+    if t + n > n_rows:
+        assert not got
+        return
+    before = _brute_gains(stream[(stream["seq"] >= max(0, t - n)) & (stream["seq"] < t)])
+    after = _brute_gains(stream[(stream["seq"] >= t) & (stream["seq"] < t + n)])
+    assert set(got) == set(before)
+    for f in before:
+        assert got[f]["ig_before"] == pytest.approx(before[f], abs=1e-9)
+        assert got[f]["ig_after"] == pytest.approx(after[f], abs=1e-9)
+        assert got[f]["delta"] == pytest.approx(after[f] - before[f], abs=1e-9)
+
+
+def test_drift_top_k_rule(spark):
+    from driftwise.operators.selection import drift_top_k
+
+    # feature, later gain, change: top 3 by later gain are 0, 1, 2
+    rows = [(0, 0.9, 0.0), (1, 0.8, -0.2), (2, 0.7, 0.001), (3, 0.1, 0.3), (4, 0.05, 0.02), (5, 0.5, 0.0)]
+    shift = spark.createDataFrame(rows, "feature int, ig_after double, delta double")
+    got = sorted(r["feature"] for r in drift_top_k(shift, 3, 0.005).collect())
+    # start {0,1,2}; add 3 and 4 (rise); remove 1 (fall); {0,2,3,4} capped to best 3 by later gain
+    assert got == [0, 2, 3]
+    falling = spark.createDataFrame([(0, 0.9, -0.5), (1, 0.8, -0.5), (2, 0.1, -0.5)],
+                                    "feature int, ig_after double, delta double")
+    assert sorted(r["feature"] for r in drift_top_k(falling, 2, 0.005).collect()) == [0, 1]
