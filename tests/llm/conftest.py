@@ -1,0 +1,10 @@
+from __future__ import annotations
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def documents(spark, sf001):
+    """The stored documents as rows of (doc_id, text)."""
+    rows = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
+    return [(r.doc_id, r.text or "") for r in rows]
