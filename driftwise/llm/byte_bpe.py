@@ -8,6 +8,7 @@ The result equals the encoding of the whole text.
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 
@@ -15,10 +16,16 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Distinct words that a task remembers at most.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 _CUT = re.compile(r"(?<=\S) ")
 
 
+@functools.lru_cache(1)
+def loaded(vocabulary: str) -> ByteBpe:
+    """An encoder with the words that earlier tasks of this process met."""
+    return ByteBpe(vocabulary)
+
+
 class ByteBpe:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 

@@ -13,6 +13,7 @@ give the ids that the ``sentencepiece`` library gives.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 
@@ -27,7 +28,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from driftwise.llm.common import read_table, tokenizer_file
 
 MARK = "▁"
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 BATCH_CHARACTERS = 1_000_000
 _UNKNOWN_PENALTY = 10
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
@@ -57,7 +58,10 @@ class Pieces:
                 raise ValueError(f"pieces that span words aren't supported: {p.piece!r}")
             elif p.type == _NORMAL:
                 self.pieces[p.piece] = (i, p.score)
-        self.longest = max(map(len, self.pieces), default=1)
+        sizes: dict[str, set[int]] = {}
+        for piece in self.pieces:
+            sizes.setdefault(piece[-3:], set()).add(len(piece))
+        self.sizes = {ending: sorted(found, reverse=True) for ending, found in sizes.items()}
         self.lowest = min((score for _, score in self.pieces.values()), default=0.0) - _UNKNOWN_PENALTY
         alone = "" if any("\n" in p for p in self.pieces) else "\n"
         self.words = re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -79,11 +83,15 @@ class Pieces:
 
     def _state(self, word: str, end: int, states: list[tuple]) -> tuple:
         """(score, start of the last piece, last piece) of the best way to cut ``word[:end]``."""
-        best = None
-        for start in range(max(0, end - self.longest), end):
+        best, sizes = None, self.sizes
+        long = sizes.get(word[end - 3 : end], ()) if end > 2 else ()
+        for size in (*long, 2, 1):
+            start = end - size
+            if start < 0:
+                continue
             piece = word[start:end]
             found = self.pieces.get(piece)
-            if found is None and start < end - 1:
+            if found is None and size > 1:
                 continue
             if self.merges:
                 if self._follows(states[start][2], piece):
@@ -140,8 +148,14 @@ class Pieces:
         return text[1:] if self.prefixed and text.startswith(" ") else text
 
 
+@functools.lru_cache(1)
+def _loaded(content: bytes) -> Pieces:
+    """The vocabulary with the words that earlier tasks of this process met."""
+    return Pieces(content)
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
-    pieces = Pieces(content)
+    pieces = _loaded(content)
     for batch in batches:
         *others, texts = batch.columns
         texts = texts.to_pylist()
@@ -173,7 +187,7 @@ def encode_pieces(docs: DataFrame, model: str, text_col: str = "text") -> DataFr
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
-    pieces = Pieces(content)
+    pieces = _loaded(content)
     for batch in batches:
         for k in range(0, len(batch), 200):
             part = batch.slice(k, 200)

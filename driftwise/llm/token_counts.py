@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwise.llm.byte_bpe import ByteBpe
+from driftwise.llm.byte_bpe import loaded
 from driftwise.llm.common import read_table, shared_folder, tokenizer_file
 from driftwise.streaming.replay import folder_exists
 
@@ -30,7 +30,7 @@ _TOTAL = "source string, lang string, version string, documents long, tokens lon
 
 
 def _counted(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
-    encoder = ByteBpe(vocabulary)
+    encoder = loaded(vocabulary)
     for batch in batches:
         *others, texts = batch.columns
         counts = [len(row) // 4 for k in range(0, len(batch), 200) for row in encoder.encode(texts.slice(k, 200).to_pylist())]

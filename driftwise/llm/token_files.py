@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwise.llm.byte_bpe import ByteBpe
+from driftwise.llm.byte_bpe import loaded
 from driftwise.llm.common import read_table, shared_folder, tokenizer_file
 
 END_ID = 0
@@ -64,7 +64,7 @@ def unpack_ids(ranked: bytes, control: bytes, data: bytes, count: int) -> np.nda
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, offset, ids, docs, lengths, held = ByteBpe(vocabulary), 0, [], [], [], 0
+    encoder, offset, ids, docs, lengths, held = loaded(vocabulary), 0, [], [], [], 0
     end = np.array([end_id], "<u4").tobytes()
     part = None
 
