@@ -40,8 +40,8 @@ from driftwise.llm.components import components
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 SKETCH_WORDS = 16
-#: A shingle this often within one input batch counts as frequent; at most this many steer the probes.
-FREQUENT_IN_BATCH = 8
+#: A shingle in this many sets of one input batch counts as frequent; at most this many steer the probes.
+FREQUENT_IN_BATCH = 4
 FREQUENT_KEPT = 200_000
 #: Sets up to this size use one-deletion neighbourhoods.
 SMALL_SET = 10
@@ -76,14 +76,16 @@ def _sketch(shingles: np.ndarray) -> bytes:
 def _profile(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(_sets(batch.column(1), words))
-        everything, counts = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_counts=True)
+        nodes = [_node(s) for s in sets]
+        distinct = dict(zip(nodes, sets)).values()
+        everything, counts = np.unique(np.concatenate([*distinct, np.zeros(0, np.uint64)]), return_counts=True)
         often = counts >= FREQUENT_IN_BATCH
         n, m = len(sets), int(often.sum())
         yield pa.record_batch(
             {
                 "doc_id": pa.concat_arrays([batch.column(0), pa.nulls(m, pa.int64())]),
                 "n_shingles": pa.array([len(s) for s in sets] + [0] * m, pa.int64()),
-                "node": pa.array([_node(s) for s in sets] + [-1] * m, pa.int64()),
+                "node": pa.array(nodes + [-1] * m, pa.int64()),
                 "sketch": pa.array([_sketch(s) for s in sets] + [None] * m, pa.binary()),
                 "shingle": pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(everything[often].view(np.int64))]),
                 "times": pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(counts[often].astype(np.int64))]),
@@ -201,7 +203,10 @@ def _signature_blocks(
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(signature, node, probes) of every signature that several sets share and one probes with."""
+    """Every signature that several sets share and one probes with: its sets, their number and a centre.
+
+    The centre is the probing set with the least key.
+    """
     signatures, nodes = [], []
     for batch in batches:
         signatures += [np.frombuffer(x, np.uint64) for x in batch.column(1).to_pylist()]
@@ -217,12 +222,19 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = np.flatnonzero(np.r_[True, signature[1:] != signature[:-1]])
     held = np.diff(np.r_[first, len(signature)])
     low, high = np.minimum.reduceat(node, first), np.maximum.reduceat(node, first)
-    wanted = np.repeat((low != high) & (np.add.reduceat(probes.astype(np.int64), first) > 0), held)
-    at = np.flatnonzero(wanted)
+    centre = np.minimum.reduceat(np.where(probes, node, NO_ID), first)
+    at = np.flatnonzero(np.repeat((low != high) & (centre != NO_ID), held))
+    centre, held = np.repeat(centre, held), np.repeat(held, held)
     for k in range(0, len(at), 100_000):
         part = at[k : k + 100_000]
         yield pa.record_batch(
-            {"signature": signature[part].astype(np.int64), "node": node[part], "probes": probes[part]}
+            {
+                "signature": signature[part].astype(np.int64),
+                "node": node[part],
+                "probes": probes[part],
+                "centre": centre[part],
+                "held": held[part],
+            }
         )
 
 
@@ -338,7 +350,7 @@ def near_duplicates(
             "bucket int, signatures binary, nodes binary",
         )
         .repartition(buckets, "bucket")
-        .mapInArrow(_meetings, "signature long, node long, probes boolean"),
+        .mapInArrow(_meetings, "signature long, node long, probes boolean, centre long, held long"),
         "set-meetings",
     )
 
@@ -351,14 +363,14 @@ def near_duplicates(
     )
     chosen = land(chosen, "set-nodes")
     sets = land(
-        texts.join(chosen.select("node", "doc_id"), "doc_id")
+        texts.join(chosen.select("node", "doc_id").hint("merge"), "doc_id")
         .select("node", "text")
         .mapInArrow(lambda batches: _node_sets(batches, words), "node long, shingles binary"),
         "node-sets",
     )
 
     def verified(pairs: DataFrame) -> DataFrame:
-        left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
+        left, right = sets.toDF("a", "x").hint("merge"), sets.toDF("b", "y").hint("merge")
         return (
             pairs.join(left, "a")
             .join(right, "b")
@@ -366,31 +378,29 @@ def near_duplicates(
             .mapInArrow(lambda batches: _verify(batches, percent), "a long, b long")
         )
 
-    centres = met.where("probes").groupBy("signature").agg(F.min("node").alias("centre"))
-    starred = (
-        met.join(centres, "signature")
-        .where("node != centre")
+    starred = land(
+        met.where("node != centre")
         .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-        .distinct()
+        .distinct(),
+        "star-pairs",
     )
     links = land(verified(starred), "star-links")
     first = components(links, "star-components")
 
-    labelled = (
-        met.join(chosen.select("node", "size", "sketch"), "node")
-        .join(first, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
+    # Signatures of two sets are settled, and so are those within one component.
+    several = met.where("held > 2").drop("centre")
+    labelled = several.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = (
         labelled.groupBy("signature")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("held"))
-        .where("low != high and held > 2")
-        .select("signature", F.ceil(F.col("held") / BLOCK_NODES).cast("int").alias("blocks"))
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low != high")
+        .select("signature")
     )
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     spread = (
         labelled.join(apart, "signature")
-        .withColumn("block", block)
+        .join(chosen.select("node", "size", "sketch"), "node")
+        .withColumn("blocks", F.ceil(F.col("held") / BLOCK_NODES).cast("int"))
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("part", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
         .select("signature", "part", "node", "component", "size", "probes", "block", "sketch")
