@@ -30,6 +30,8 @@ from driftwise.llm.common import read_table, shared_folder, tokenizer_file
 END_ID = 0
 BLOCK_IDS = 2_000_000
 BATCH_CHARACTERS = 1_000_000
+#: Smaller ids are ranked by a table over all of them, others by sorting.
+_TABLE_IDS = 1 << 22
 _BLOCK = (
     "part int, offset long, doc_ids array<long>, lengths array<long>, ranked binary, control binary, data binary"
 )
@@ -39,10 +41,15 @@ _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uin
 
 def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """(ranked, control, data) of unsigned 32-bit ids."""
-    distinct, place, times = np.unique(ids, return_inverse=True, return_counts=True)
+    if ids.max(initial=0) < _TABLE_IDS:
+        times, place = np.bincount(ids), ids
+        distinct = np.flatnonzero(times)
+        times = times[distinct]
+    else:
+        distinct, place, times = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(-times, kind="stable")
-    rank = np.empty(len(order), "<u4")
-    rank[order] = np.arange(len(order))
+    rank = np.empty(int(place.max(initial=0)) + 1, "<u4")
+    rank[distinct[order] if place is ids else order] = np.arange(len(order))
     ranks = rank[place]
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     fours = np.r_[extra, np.zeros(-len(extra) % 4, np.uint8)].reshape(-1, 4)
