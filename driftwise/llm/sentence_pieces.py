@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from driftwise.llm.common import read_table, tokenizer_file
 
 MARK = "▁"
-REMEMBERED = 600_000
-BATCH_CHARACTERS = 1_000_000
+REMEMBERED = 500_000
+BATCH_CHARACTERS = 3_000_000
 _UNKNOWN_PENALTY = 10
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
 
@@ -61,7 +62,7 @@ class Pieces:
         sizes: dict[str, set[int]] = {}
         for piece in self.pieces:
             sizes.setdefault(piece[-3:], set()).add(len(piece))
-        self.sizes = {ending: sorted(found, reverse=True) for ending, found in sizes.items()}
+        self.sizes = {end: (*sorted(found - {1, 2}, reverse=True), 2, 1) for end, found in sizes.items()}
         self.lowest = min((score for _, score in self.pieces.values()), default=0.0) - _UNKNOWN_PENALTY
         alone = "" if any("\n" in p for p in self.pieces) else "\n"
         self.words = re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -81,53 +82,63 @@ class Pieces:
             fit = self.fits[last, piece] = parts == ([last, piece] if last else [piece])
         return fit
 
-    def _state(self, word: str, end: int, states: list[tuple]) -> tuple:
-        """(score, start of the last piece, last piece) of the best way to cut ``word[:end]``."""
-        best, sizes = None, self.sizes
-        long = sizes.get(word[end - 3 : end], ()) if end > 2 else ()
-        for size in (*long, 2, 1):
-            start = end - size
-            if start < 0:
-                continue
-            piece = word[start:end]
-            found = self.pieces.get(piece)
-            if found is None and size > 1:
-                continue
-            if self.merges:
-                if self._follows(states[start][2], piece):
-                    return (0.0, start, piece)
-                continue
-            score = states[start][0] + (found[1] if found else self.lowest)
-            if best is None or score > best[0]:
-                best = (score, start, piece)
-        return best
-
-    def _ids(self, word: str, states: list[tuple]) -> bytes:
-        found, end = [], len(word)
+    def _merged(self, word: str, begin: int, lasts: list[str]) -> None:
+        """Extend ``lasts``, the last piece of each prefix's encoding, to all of ``word``."""
+        pieces, sizes, fits = self.pieces, self.sizes, self.fits
+        for end in range(begin, len(word) + 1):
+            for size in sizes.get(word[end - 3 : end], (2, 1)) if end > 2 else (2, 1)[2 - end :]:
+                piece = word[end - size : end]
+                if (piece in pieces and size <= end) or size == 1:
+                    last = lasts[end - size]
+                    fit = fits.get((last, piece))
+                    if fit or (fit is None and self._follows(last, piece)):
+                        lasts.append(piece)
+                        break
+
+    def _scored(self, word: str, begin: int, lasts: list[str], scores: list[float]) -> None:
+        """Extend ``scores``, the best score of each prefix, and the last pieces that reach them."""
+        for end in range(begin, len(word) + 1):
+            best, last = None, ""
+            for size in self.sizes.get(word[end - 3 : end], (2, 1)) if end > 2 else (2, 1)[2 - end :]:
+                piece = word[end - size : end]
+                found = self.pieces.get(piece)
+                if (found and size <= end) or size == 1:
+                    score = scores[end - size] + (found[1] if found else self.lowest)
+                    if best is None or score > best:
+                        best, last = score, piece
+            lasts.append(last)
+            scores.append(best)
+
+    def _ids(self, lasts: list[str]) -> bytes:
+        found, end, pieces = [], len(lasts) - 1, self.pieces
         while end:
-            _, start, piece = states[end]
-            if piece in self.pieces:
-                found.append(self.pieces[piece][0])
+            piece = lasts[end]
+            if piece in pieces:
+                found.append(pieces[piece][0])
             elif self.bytes:
                 found += [self.bytes[b] for b in reversed(piece.encode())]
             elif not found or found[-1] != self.unknown:
                 found.append(self.unknown)
-            end = start
-        return np.array(found[::-1], np.int32).tobytes()
+            end -= len(piece)
+        found.reverse()
+        return array("i", found).tobytes()
 
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """The ids of marked words, visited in the depth-first order of their trie."""
-        states, before, out = [(0.0, 0, "")], "", {}
+        lasts, scores, before, out = [""], [0.0], "", {}
         for word in sorted(words):
             shared = 0
             for a, b in zip(word, before):
                 if a != b:
                     break
                 shared += 1
-            del states[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                states.append(self._state(word, end, states))
-            out[word], before = self._ids(word, states), word
+            del lasts[shared + 1 :]
+            if self.merges:
+                self._merged(word, shared + 1, lasts)
+            else:
+                del scores[shared + 1 :]
+                self._scored(word, shared + 1, lasts, scores)
+            out[word], before = self._ids(lasts), word
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -154,7 +165,7 @@ def _loaded(content: bytes) -> Pieces:
     return Pieces(content)
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
+def _encoded(batches: Iterator[pa.RecordBatch], content: bytes, decoded: bool) -> Iterator[pa.RecordBatch]:
     pieces = _loaded(content)
     for batch in batches:
         *others, texts = batch.columns
@@ -167,22 +178,29 @@ def _encoded(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.R
             rows = pieces.encode([text or "" for text in texts[first:last]])
             ends = np.cumsum([0, *(len(row) // 4 for row in rows)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
-            yield pa.record_batch([*(c.slice(first, last - first) for c in others), ids], [*batch.schema.names[:-1], "token_ids"])
+            columns, names = [*(c.slice(first, last - first) for c in others), ids], [*batch.schema.names[:-1], "token_ids"]
+            if decoded:
+                columns.append(pa.array([pieces.decode(np.frombuffer(row, np.int32).tolist()) for row in rows], pa.string()))
+                names.append("decoded")
+            yield pa.record_batch(columns, names)
             first, size = last, 0
 
 
-def encode_pieces(docs: DataFrame, model: str, text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``, the SentencePiece ids of its text.
 
     ``model`` is the path of a model file. Null and empty texts have no ids. An
-    existing column ``token_ids`` is replaced; all others pass through.
+    existing column ``token_ids`` is replaced; all others pass through. With
+    ``decoded``, the column ``decoded`` has the text that the ids give back.
     """
     with open(model, "rb") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
-    kept = docs.drop("token_ids")
+    kept = docs.drop("token_ids", *["decoded"] * decoded)
     schema = StructType([*kept.schema.fields, StructField("token_ids", ArrayType(IntegerType()))])
+    if decoded:
+        schema = schema.add("decoded", StringType())
     return kept.withColumn("_text_to_encode", F.col(text_col)).mapInArrow(
-        lambda batches: _encoded(batches, content.value), schema
+        lambda batches: _encoded(batches, content.value, decoded), schema
     )
 
 
@@ -208,8 +226,6 @@ def decode_pieces(encoded: DataFrame, model: str, ids_col: str = "token_ids") ->
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pieces of every document of ``documents``, and the text that they give back."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs, model), model).select(
-        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded"
-    )
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.col("text").alias("_text"))
+    encoded = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), "_text", decoded=True)
+    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded")
