@@ -39,7 +39,7 @@ FLUSH_BYTES = 48 << 20
 
 def _anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """(text, hash, first, count): each anchor and the strings that it stands for, by their starts."""
-    gram = length // 2
+    gram = length * 2 // 5
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none, none.astype(np.uint64), none, none
@@ -82,7 +82,8 @@ def _anchor_blocks(batches: Iterator[pa.RecordBatch], length: int, buckets: int)
     def flush() -> pa.RecordBatch:
         key, anchor, first, count = (np.concatenate(x) for x in zip(*found))
         bucket = (anchor >> np.uint64(32)) % np.uint64(buckets)
-        return _packed(bucket, anchor=anchor, key=key, first=first.astype(np.int32), count=count.astype(np.int32))
+        halves = first.astype("<u4").view("<u2")
+        return _packed(bucket, anchor=anchor, key=key, low=halves[::2], high=halves[1::2], count=count.astype(np.uint8))
 
     for batch in batches:
         keys = batch.column(0).to_numpy()
@@ -115,7 +116,8 @@ def _unpack(batches: Iterator[pa.RecordBatch], kinds: tuple) -> list[np.ndarray]
 
 def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, first, count) of the anchors that occur at several places."""
-    anchor, key, first, count = _unpack(batches, (np.uint64, np.int64, np.int32, np.int32))
+    anchor, key, low, high, count = _unpack(batches, (np.uint64, np.int64, np.uint16, np.uint16, np.uint8))
+    first, count = low + (high.astype(np.int32) << 16), count.astype(np.int32)
     order = np.lexsort((first, key, anchor))
     anchor, key, first, count = anchor[order], key[order], first[order], count[order]
     new = np.r_[True, (anchor[1:] != anchor[:-1]) | (key[1:] != key[:-1]) | (first[1:] != first[:-1])][: len(anchor)]
@@ -302,7 +304,7 @@ def remove_repeated_strings(
         long.select("key", "text")
         .mapInArrow(
             lambda batches: _anchor_blocks(batches, length, buckets),
-            "bucket int, anchor binary, key binary, first binary, count binary",
+            "bucket int, anchor binary, key binary, low binary, high binary, count binary",
         )
         .repartition(buckets, "bucket")
         .mapInArrow(_repeated_anchors, "key long, anchor long, first int, count int")

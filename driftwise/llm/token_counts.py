@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from driftwise.llm.byte_bpe import loaded
 from driftwise.llm.common import read_table, shared_folder, tokenizer_file
-from driftwise.streaming.replay import folder_exists
+from driftwise.session import folder_exists
 
 _CHANGE = "document string, source string, lang string, version string, documents long, tokens long"
 _TOTAL = "source string, lang string, version string, documents long, tokens long"
