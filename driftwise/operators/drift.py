@@ -14,7 +14,7 @@ to one task. Cuts therefore fall on pane edges.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,17 +24,10 @@ from pyspark.sql import types as T
 
 # Rows per pane at small scale; the libraries the detector comes from test for a cut every 32 rows.
 DEFAULT_PANE = 32
-# Upper bound on the pane summaries of one stream that a single task folds.
-DEFAULT_MAX_PANES = 1 << 20
 # Most buckets kept per size level of the exponential histogram.
 BUCKETS_PER_LEVEL = 5
 
 
-def pane_size(n_rows: int, pane: int = DEFAULT_PANE, max_panes: int = DEFAULT_MAX_PANES) -> int:
-    """Rows per pane: ``pane``, or larger so a stream has at most ``max_panes`` panes."""
-    return max(int(pane), -(-int(n_rows) // int(max_panes)))
-
-
 def pane_summaries(df: DataFrame, signal: str, seq_col: str = "seq", keys: Sequence[str] = (),
                    pane: int = DEFAULT_PANE) -> DataFrame:
     """(keys..., _pane, _n, _sum, _m2, _last): per run of ``pane`` consecutive rows,
@@ -152,23 +145,26 @@ def detect_drift(df: DataFrame, signal: str, seq_col: str = "seq", keys: Sequenc
     key_fields = [f for f in panes.schema.fields if f.name in keys]
     out_schema = T.StructType(key_fields + ALARM_FIELDS)
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pane")
-        det = Adwin(delta)
-        rows = []
-        for n, s, m2, last in zip(pdf["_n"].to_numpy(), pdf["_sum"].to_numpy(),
-                                  pdf["_m2"].fillna(0.0).to_numpy(), pdf["_last"].to_numpy()):
-            before = det.width + int(n)
-            if det.add(n, s if s == s else 0.0, m2):
-                rows.append((int(last), before, det.width, detector))
-        out = pd.DataFrame(rows, columns=["instance", "window_before", "window_after", "detector"])
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        return out[[*keys, "instance", "window_before", "window_after", "detector"]]
-
+    names = keys or ["_stream"]
+
+    def fold(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, det = None, None
+        for pdf in parts:
+            rows = []
+            for key, n, s, m2, last in zip(zip(*(pdf[k] for k in names)), pdf["_n"], pdf["_sum"],
+                                           pdf["_m2"].fillna(0.0), pdf["_last"]):
+                if key != current:
+                    current, det = key, Adwin(delta)
+                before = det.width + int(n)
+                if det.add(n, s if s == s else 0.0, m2):
+                    rows.append((*key[: len(keys)], int(last), before, det.width, detector))
+            yield pd.DataFrame(rows, columns=[f.name for f in out_schema])
+
+    # Panes arrive sorted, so a task holds one batch of them however long a stream is.
     if not keys:
         panes = panes.withColumn("_stream", F.lit(0))
-    return panes.groupBy(*(keys or ["_stream"])).applyInPandas(fold, out_schema)
+    ordered = panes.repartition(*names).sortWithinPartitions(*names, "_pane")
+    return ordered.mapInPandas(fold, out_schema)
 
 
 def inject_drift(before: DataFrame, after: DataFrame, at: int, width: int = 0, seed: int = 1,

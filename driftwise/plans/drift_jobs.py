@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwise.functions.columns import error01
-from driftwise.operators.drift import detect_drift, inject_drift, pane_size
+from driftwise.operators.drift import detect_drift, inject_drift
 from driftwise.operators.windows import local_ctr
 from driftwise.plans.impressions_jobs import stand_in_predictions
 from driftwise.plans.materialize import materialize
@@ -26,7 +26,7 @@ def error_drift_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     preds = materialize(spark, stand_in_predictions(load_impressions_stream(spark, tables_dir)), "error-alarm-preds")
     signal = preds.select("seq", error01("p", "label").alias("error"))
-    return detect_drift(signal, "error", delta=ADWIN_DELTA, pane=pane_size(preds.count()))
+    return detect_drift(signal, "error", delta=ADWIN_DELTA)
 
 
 def label_drift_scan(stream: DataFrame, label: str) -> DataFrame:
@@ -36,12 +36,11 @@ def label_drift_scan(stream: DataFrame, label: str) -> DataFrame:
     ``ctr_percent``) or 'alarm' (``seq`` is the alarm position, with the
     detector's window widths).
     """
-    n = stream.count()
     ctr = local_ctr(stream, label, 10000, 5000).select(
         F.lit("local_ctr").alias("kind"), "seq", "window_rows", "ctr_percent",
         F.lit(None).cast("int").alias("window_before"), F.lit(None).cast("int").alias("window_after"),
     )
-    alarms = detect_drift(stream.select("seq", label), label, delta=ADWIN_DELTA, pane=pane_size(n)).select(
+    alarms = detect_drift(stream.select("seq", label), label, delta=ADWIN_DELTA).select(
         F.lit("alarm").alias("kind"), F.col("instance").alias("seq"), F.lit(None).cast("bigint").alias("window_rows"),
         F.lit(None).cast("double").alias("ctr_percent"), "window_before", "window_after",
     )

@@ -52,6 +52,14 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in its file system, which may be any that Spark reads."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a stored table inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftwise.session import folder_exists
+
+# Stands for empty text in the files, so that it differs from null.
+_EMPTY = "<empty>"
 _CSV = {
     "header": True,
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
+    "emptyValue": _EMPTY,
+    "multiLine": True,
     "nanValue": "NaN",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -51,7 +56,9 @@ def write_results(df: DataFrame, path: str) -> None:
 
 
 def read_results(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**_CSV).schema(schema).csv(path)
+    rows = spark.read.options(**_CSV).schema(schema).csv(path)
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def write_suites(tables: Mapping[str, DataFrame], root: str) -> list[str]:
@@ -69,14 +76,12 @@ def load_results(spark: SparkSession, paths_by_suite: Mapping[str, str]) -> dict
     The summary and long files are required (a missing one is an error); the
     drift file may be absent.
     """
-    import os
-
     out: dict[str, DataFrame] = {}
     for kind, schema in KINDS.items():
         parts = []
         for suite, root in paths_by_suite.items():
             path = f"{root}/{kind}"
-            if not os.path.exists(path.replace("file:", "")):
+            if not folder_exists(spark, path):
                 if kind == "drifts":
                     continue
                 raise FileNotFoundError(f"missing {kind} results of suite {suite}: {path}")

@@ -161,7 +161,7 @@ def test_scores_of_a_block_do_not_see_its_labels(spark):
 
     a = _concept(spark, 4000, 3)
     b = a.withColumn("label", F.when(F.col("seq") >= 3000, 1 - F.col("label")).otherwise(F.col("label")))
-    cfg = BacktestConfig(model="HT", block=1000, max_blocks=4)
+    cfg = BacktestConfig(model="HT", block=1000)
     root = spark.sparkContext.getCheckpointDir()
     pa = run_backtest(spark, a, 3, 4000, cfg, f"{root}/leak-a").predictions
     pb = run_backtest(spark, b, 3, 4000, cfg, f"{root}/leak-b").predictions
@@ -238,7 +238,7 @@ def test_adaptive_models_recover_after_a_flip(spark):
     root = spark.sparkContext.getCheckpointDir()
 
     def late_accuracy(model: str, **kw) -> float:
-        cfg = BacktestConfig(model=model, block=1000, max_blocks=16, **kw)
+        cfg = BacktestConfig(model=model, block=1000, **kw)
         preds = run_backtest(spark, rows, 3, n, cfg, f"{root}/flip-{model}").predictions
         late = (F.col("seq") >= flip + 3000) & (F.col("seq") < flip + 6000)
         return preds.filter(late).select(
@@ -249,3 +249,19 @@ def test_adaptive_models_recover_after_a_flip(spark):
     srp = late_accuracy("SRP", lam=6.0, members=5, subspace=3)
     assert ht < 0.6
     assert hat > ht + 0.2 and srp > ht + 0.2
+
+
+def test_tree_counts_each_row_once_after_splits(spark):
+    rows = spark.range(4000).select(
+        F.col("id").alias("seq"), F.array(F.col("id") % 100 / 100.0, F.rand(3)).alias("features"),
+        (F.col("id") % 100 >= 40).cast("int").alias("label"))
+    tree = HoeffdingTree(2)
+    train_block(rows, [Member(0, tree, None)])
+    assert len(tree.leaves()) > 1 and tree.rows_trained == 4000
+    assert sum(float(tree.nodes[i].counts.sum()) for i in tree.leaves()) == pytest.approx(4000)
+
+
+def test_alarms_stay_when_the_stream_goes_on(spark):
+    signal = spark.range(60000).select(F.col("id").alias("seq"), (F.col("id") % 10 < F.when(F.col("id") < 20000, 1).otherwise(6)).cast("double").alias("e"))
+    alarms = [{tuple(r) for r in detect_drift(signal.filter(F.col("seq") < n), "e").collect()} for n in (32000, 60000)]
+    assert alarms[0] and alarms[0] == {a for a in alarms[1] if a[0] < 32000}

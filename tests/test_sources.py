@@ -58,3 +58,16 @@ def test_ingest_rerun_replaces_output(spark):
     assert first == second == valid_ids
     reasons = {r[0] for r in spark.read.parquet(f"{out}/quarantine").select("reason").distinct().collect()}
     assert reasons <= {"click not 0 or 1", "hour not a valid YYMMDDHH"} and reasons
+
+
+def test_result_texts_survive_the_files(spark):
+    """Names made up for the test: empty, missing, with line breaks, quotes, commas and spaces."""
+    import tempfile
+
+    from driftwise.sources.results import read_results, write_results
+
+    names = ["", None, "a\nb", 'say "x"', "a,b", " c "]
+    rows = spark.createDataFrame(list(enumerate(names)), "run_id long, dataset string")
+    path = tempfile.mkdtemp(prefix="results-", dir="/tmp") + "/long"
+    write_results(rows, path)
+    assert sorted(map(tuple, read_results(spark, path, rows.schema).collect())) == list(enumerate(names))
