@@ -39,7 +39,7 @@ from driftwise.llm.components import components
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-SKETCH_WORDS = 16
+SKETCH_WORDS = 32
 #: A shingle in this many sets of one input batch counts as frequent; at most this many steer the probes.
 FREQUENT_IN_BATCH = 4
 FREQUENT_KEPT = 200_000
@@ -65,7 +65,7 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
-    """The parity of the number of shingles in each of 1,024 cells.
+    """The parity of the number of shingles in each of 2,048 cells.
 
     Two sketches differ in at most as many bits as the sets differ in shingles.
     """
