@@ -121,6 +121,7 @@ def document_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
     toxic = read_table(spark, tables_dir, "labels").where("toxic = 1").select("doc_id")
     apply_batch(ledger, 1, docs.withColumn("deleted", F.lit(False)), vocabulary, "byte_bpe_50k")
-    down = docs.join(toxic, "doc_id", "left_semi").withColumn("deleted", F.lit(True))
+    down = docs.drop("text").join(toxic, "doc_id", "left_semi")
+    down = down.withColumns({"text": F.lit(None).cast("string"), "deleted": F.lit(True)})
     apply_batch(ledger, 2, down, vocabulary, "byte_bpe_50k")
     return totals(spark, ledger)
