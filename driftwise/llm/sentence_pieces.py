@@ -29,8 +29,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from driftwise.llm.common import read_table, tokenizer_file
 
 MARK = "▁"
-REMEMBERED = 200_000
-BATCH_CHARACTERS = 1_500_000
+REMEMBERED = 300_000
+BATCH_CHARACTERS = 2_000_000
 _UNKNOWN_PENALTY = 10
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
 
