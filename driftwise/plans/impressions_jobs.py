@@ -15,6 +15,7 @@ from driftwise.operators import evaluation as ev
 from driftwise.operators import profile as _pr
 from driftwise.operators.ensemble import weighted_vote_columns
 from driftwise.operators.ordering import keyed_history, stream_prefix as take_prefix
+from driftwise.operators.segments import click_rate_changes
 from driftwise.operators.selection import information_gain as _information_gain, rank_features as _rank
 from driftwise.operators.trees import Leaf, Split, score_tree
 from driftwise.operators.windows import local_ctr
@@ -381,3 +382,32 @@ SELECT row_number() OVER (ORDER BY round(ig, 12) DESC, feature)::INT AS rank, fe
 
 
 INFORMATION_GAIN_CATEGORICAL_SQL = _ig_sql()
+
+
+def segment_click_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every site, app, device or other segment whose click rate changed, when, and the rates around it."""
+    stream = load_impressions_stream(spark, tables_dir).select("seq", "click", *CATEGORICAL_LOG_COLUMNS)
+    return click_rate_changes(materialize(spark, stream, "segment-stream"), CATEGORICAL_LOG_COLUMNS)
+
+
+_SEGMENT_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, seq, click FROM stream" for c in CATEGORICAL_LOG_COLUMNS
+)
+SEGMENT_CLICK_RATE_CHANGES_SQL = f"""WITH {IMPRESSIONS_STREAM_SQL},
+segment_rows AS ({_SEGMENT_ROWS_SQL}),
+cuts AS (
+    SELECT column_name, value, seq, count(*) OVER s AS n, sum(click) OVER s AS c,
+           count(*) OVER b AS n0, sum(click) OVER b AS c0
+    FROM segment_rows
+    WINDOW s AS (PARTITION BY column_name, value),
+           b AS (PARTITION BY column_name, value ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+rates AS (
+    SELECT *, c0 / n0 AS r0, (c - c0) / (n - n0) AS r1, c / n AS r,
+           1 / (1 / n0 + 1 / (n - n0)) AS m, ln(2 * ln(n) / 0.002) AS l
+    FROM cuts WHERE n0 >= 5 AND n - n0 >= 5
+),
+judged AS (SELECT *, abs(r0 - r1) - sqrt(2 * r * (1 - r) * l / m) - 2 * l / (3 * m) AS excess FROM rates)
+SELECT column_name, value, n AS rows, seq AS change_at, r0 AS rate_before, r1 AS rate_after
+FROM judged WHERE excess > 0
+QUALIFY row_number() OVER (PARTITION BY column_name, value ORDER BY excess DESC, seq) = 1"""

@@ -265,3 +265,15 @@ def test_alarms_stay_when_the_stream_goes_on(spark):
     signal = spark.range(60000).select(F.col("id").alias("seq"), (F.col("id") % 10 < F.when(F.col("id") < 20000, 1).otherwise(6)).cast("double").alias("e"))
     alarms = [{tuple(r) for r in detect_drift(signal.filter(F.col("seq") < n), "e").collect()} for n in (32000, 60000)]
     assert alarms[0] and alarms[0] == {a for a in alarms[1] if a[0] < 32000}
+
+
+def test_click_rate_changes_do_not_depend_on_the_block_length(spark):
+    from driftwise.operators.segments import click_rate_changes
+
+    rows = [(i, int(i % 10 == 0) if i < 600 else int(i % 2 == 0), "hot", None if i % 3 else "a") for i in range(1000)]
+    stream = spark.createDataFrame(rows, "seq long, click int, C1 string, C2 string")
+    found = {tuple(r) for r in click_rate_changes(stream, ["C1", "C2"]).collect()}
+    assert {r[:2] for r in found} == {("C1", "hot"), ("C2", None), ("C2", "a")}
+    assert all(abs(r[3] - 600) < 20 for r in found)
+    assert {tuple(r) for r in click_rate_changes(stream, ["C1", "C2"], block=64).collect()} == found
+    assert click_rate_changes(stream.where("seq < 600"), ["C1", "C2"]).count() == 0
