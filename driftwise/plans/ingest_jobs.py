@@ -27,6 +27,7 @@ from driftwise.sources.click_logs import (
     MIXED_NUMERIC,
     first_delivery_by_content,
     first_delivery_by_id,
+    read_click_csv,
     read_click_tsv,
 )
 
@@ -122,6 +123,31 @@ def ingest_display_log_tsv(spark: SparkSession, tsv_path: str, out_dir: str) ->
     return ingest_display_log_table(spark, read_click_tsv(spark, tsv_path, DISPLAY_LOG_SCHEMA), out_dir)
 
 
+def load_text_logs(spark: SparkSession, csv_path: str, tsv_path: str, out_dir: str) -> DataFrame:
+    """Ingest both click logs from delivered text files and account for every record.
+
+    The categorical log is comma-separated with a header, the mixed log
+    tab-separated without one. Clean tables and quarantined records land below
+    ``out_dir``; loading again replaces them. Returns one row per ``log``:
+    ``rows_read`` = ``bad_label`` + ``bad_hour`` + ``repeats`` + ``kept``.
+    """
+    ingest_impressions_table(spark, read_click_csv(spark, csv_path), f"{out_dir}/impressions")
+    ingest_display_log_tsv(spark, tsv_path, f"{out_dir}/display_log")
+
+    def account(log: str) -> DataFrame:
+        reasons = spark.read.parquet(f"{out_dir}/{log}/quarantine").agg(
+            F.count_if(F.col("reason").contains("not 0 or 1")).alias("bad_label"),
+            F.count_if(F.col("reason").startswith("hour")).alias("bad_hour"),
+        )
+        counts = spark.read.parquet(f"{out_dir}/{log}/counts")
+        return counts.crossJoin(reasons).select(
+            F.lit(log).alias("log"), "rows_read", "bad_label", "bad_hour",
+            F.col("repeats_dropped").alias("repeats"), F.col("rows_clean").alias("kept"),
+        )
+
+    return account("impressions").unionByName(account("display_log"))
+
+
 def ingest_display_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean sequenced mixed log, landed below the checkpoint folder."""
     raw = spark.read.schema(DISPLAY_LOG_SCHEMA).parquet(table_path(tables_dir, "display_log"))

@@ -52,9 +52,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+# Quotes inside quoted fields are doubled, fields may hold line breaks, and spaces count.
+_TEXT_OPTIONS = {"quote": '"', "escape": '"', "multiLine": True, "nullValue": "", "maxCharsPerColumn": -1,
+                 "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _empty_to_null(df: DataFrame) -> DataFrame:
+    return df.select(*[F.nullif(f.name, F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else f.name
+                       for f in df.schema.fields])
+
+
 def read_click_csv(spark: SparkSession, path: str, schema: T.StructType = IMPRESSIONS_SCHEMA) -> DataFrame:
-    """Comma-separated log with a header line, read with a declared schema."""
-    return spark.read.csv(path, header=True, schema=schema, mode="PERMISSIVE", enforceSchema=True)
+    """Comma-separated log with a header line, read with a declared schema; an empty field is missing."""
+    return _empty_to_null(spark.read.options(**_TEXT_OPTIONS).csv(path, header=True, schema=schema))
 
 
 def read_click_tsv(
@@ -64,7 +74,7 @@ def read_click_tsv(
     columns: list[str] | None = None,
 ) -> DataFrame:
     """Headerless tab-separated log with supplied column names; an empty field is missing."""
-    df = spark.read.csv(path, sep="\t", header=False, schema=schema, nullValue="", emptyValue=None)
+    df = _empty_to_null(spark.read.options(**_TEXT_OPTIONS).csv(path, sep="\t", header=False, schema=schema))
     return df.select(*columns) if columns else df
 
 

@@ -71,3 +71,24 @@ def test_result_texts_survive_the_files(spark):
     path = tempfile.mkdtemp(prefix="results-", dir="/tmp") + "/long"
     write_results(rows, path)
     assert sorted(map(tuple, read_results(spark, path, rows.schema).collect())) == list(enumerate(names))
+
+
+def test_text_logs_keep_every_record_accounted_for(spark, tmp_path):
+    from driftwise.plans.ingest_jobs import load_text_logs
+    from driftwise.sources.click_logs import DISPLAY_LOG_SCHEMA, IMPRESSIONS_SCHEMA
+
+    def record(sep, schema, **fields):
+        return sep.join(fields.get(name, "") for name in schema.fieldNames())
+
+    # Records made up for the test: a quoted line break, spaces, a repeat, bad labels and a bad hour.
+    good = dict(id="1", click="0", hour="26030200", device_model='"a ""b"",\nc"', site_id=" x ", line_no="1")
+    lines = [good, good | {"line_no": "2"}, good | {"id": "2", "click": "", "line_no": "3"}, good | {"id": "3", "hour": "26133200", "line_no": "4"}]
+    csv = "\n".join([",".join(IMPRESSIONS_SCHEMA.fieldNames()), *(record(",", IMPRESSIONS_SCHEMA, **x) for x in lines)])
+    rows = [dict(label="1", I1="2.0", C1="u", line_no="1"), dict(label="1", I1="2.0", C1="u", line_no="5"), dict(label="7", line_no="6")]
+    (tmp_path / "a.csv").write_text(csv + "\n")
+    (tmp_path / "b.tsv").write_text("\n".join(record("\t", DISPLAY_LOG_SCHEMA, **x) for x in rows) + "\n")
+    for _ in range(2):
+        found = load_text_logs(spark, f"{tmp_path}/a.csv", f"{tmp_path}/b.tsv", f"{tmp_path}/clean").collect()
+        assert sorted(map(tuple, found)) == [("display_log", 3, 1, 0, 1, 1), ("impressions", 4, 1, 1, 1, 1)]
+    kept = spark.read.parquet(f"{tmp_path}/clean/impressions/clean").first()
+    assert (kept["device_model"], kept["site_id"], kept["C14"]) == ('a "b",\nc', " x ", None)
