@@ -277,3 +277,25 @@ def test_click_rate_changes_do_not_depend_on_the_block_length(spark):
     assert all(abs(r[3] - 600) < 20 for r in found)
     assert {tuple(r) for r in click_rate_changes(stream, ["C1", "C2"], block=64).collect()} == found
     assert click_rate_changes(stream.where("seq < 600"), ["C1", "C2"]).count() == 0
+
+
+def test_matrix_keeps_curves_alarms_and_changes_of_each_run(spark, tmp_path):
+    from driftwise.plans.model_jobs import run_matrix
+
+    rows = spark.range(12000).select(
+        F.col("id").alias("seq"), F.array(*[(F.xxhash64("id", F.lit(i)) % 100 / 100.0) for i in range(30)]).alias("features")
+    )
+    # The label follows the first feature, then the last one.
+    deciding = F.when(F.col("seq") < 6000, F.col("features")[0]).otherwise(F.col("features")[29])
+    rows.withColumn("label", (deciding > 0).cast("int")).write.parquet(f"{tmp_path}/stream")
+    stream = spark.read.parquet(f"{tmp_path}/stream")
+    runs = run_matrix(spark, {"log": stream}, [("HT", "drift_aware_selector")], "drift-aware", f"{tmp_path}/out", 37).collect()
+    curves = spark.read.parquet(f"{tmp_path}/out/curves").orderBy("instance").collect()
+    assert [r["instance"] for r in curves] == list(range(1000, 13000, 1000)) and {r["run_id"] for r in curves} == {37}
+    assert curves[-1]["accuracy"] == runs[0]["accuracy"]
+    alarms = spark.read.parquet(f"{tmp_path}/out/drift_alarms").collect()
+    events = spark.read.parquet(f"{tmp_path}/out/adaptation_events").collect()
+    assert len(alarms) == runs[0]["alarms"] > 0 and len(events) == runs[0]["adaptations"]
+    for event in events:
+        assert event["rows_seen"] - 5000 in {a["instance"] for a in alarms}
+        assert set(event["removed"]) <= set(range(20)) and event["removed"] == sorted(event["removed"])
