@@ -8,9 +8,13 @@ positions. Sampling some positions of the walk gives a key, and passages with
 equal keys in any of several repeats are candidates. Their edit distance to the
 item is then computed exactly.
 
-Every place in every text where a window of an item's size could match is
+A walk reads only so far, so a long item is cut into equal stretches with walks
+of their own. Wherever the edits are, at least one stretch has no more than its
+share of them.
+
+Every place in every text where a window of a stretch's size could match is
 walked. A place is left out only if too few of its word pairs occur in the
-benchmark for any item of that size to be within the allowed edits.
+benchmark for any stretch of that size to be within its share of the edits.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ SAMPLED = 3
 AGREEMENT = 0.5
 LEAST_WORDS = 5
 STEPS = 64
+#: Items of more words are cut into stretches.
+STRETCH_WORDS = 60
 #: The benchmark is searched in blocks of at most this many words; each block is sent to every task.
 BLOCK_WORDS = 2_000_000
 _PAIR_CELLS = 1 << 22
@@ -46,6 +52,13 @@ def _size_classes(largest: int) -> list[int]:
     return sizes
 
 
+def _stretches(size: int) -> list[tuple[int, int]]:
+    """(begin, end) of the equal parts of an item of ``size`` words."""
+    parts = max(1, math.ceil(size / STRETCH_WORDS))
+    cuts = [k * size // parts for k in range(parts + 1)]
+    return list(zip(cuts, cuts[1:]))
+
+
 def _pairs(words: np.ndarray) -> np.ndarray:
     return (mix(words[:-1] * np.uint64(3) + words[1:]) % np.uint64(_PAIR_CELLS)).astype(np.int64)
 
@@ -62,31 +75,35 @@ class Benchmark:
         self.repeats = math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT**SAMPLED))
         rng = np.random.default_rng(11)
         self.seeds = rng.integers(1, 2**63, self.repeats, dtype=np.uint64)
-        sizes = _size_classes(max(map(len, self.items), default=0))
+        stretches = [(i, a, b) for i, item in enumerate(self.items) for a, b in _stretches(len(item))]
+        sizes = _size_classes(max((b - a for _, a, b in stretches), default=0))
         self.pairs = np.zeros(_PAIR_CELLS, bool)
         self.classes = []
+        bits = self._bits(words)
         for low, high in zip(sizes, sizes[1:]):
-            members = [i for i, item in enumerate(self.items) if low <= len(item) < high]
-            if not members:
+            members = np.array([(i, a) for i, a, b in stretches if low <= b - a < high])
+            if not len(members):
                 continue
             steps = min(STEPS, low * 3 // 2)
             samples = [np.sort(rng.choice(steps, SAMPLED, replace=False)) for _ in range(self.repeats)]
-            joined = np.concatenate([self.items[i] for i in members])
-            ends = np.cumsum([len(self.items[i]) for i in members])
-            starts = ends - [len(self.items[i]) for i in members]
+            starts, ends = first[members[:, 0]] + members[:, 1], first[members[:, 0] + 1]
             tables = []
             for r in range(self.repeats):
-                keys = self._walk(joined, starts, ends, r, samples[r])
+                keys = self._walk(words, bits[r], starts, ends, samples[r])
                 order = np.argsort(keys, kind="stable")
-                tables.append((keys[order], np.array(members)[order]))
+                tables.append((keys[order], members[order]))
             self.classes.append((low, high, samples, tables))
-            for i in members:
+            for i in set(members[:, 0].tolist()):
                 self.pairs[_pairs(self.items[i])] = True
 
-    def _walk(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, repeat: int, sampled: np.ndarray) -> np.ndarray:
+    def _bits(self, words: np.ndarray) -> list[np.ndarray]:
+        """For each repeat, the random bits of every word."""
+        return [mix(words + seed) for seed in self.seeds]
+
+    @staticmethod
+    def _walk(words: np.ndarray, bits: np.ndarray, starts: np.ndarray, ends: np.ndarray, sampled: np.ndarray) -> np.ndarray:
         """Keys of the walks from ``starts``; past its end a sequence reads zeros."""
         at, keys = starts.copy(), np.zeros(len(starts), np.uint64)
-        bits = mix(words + self.seeds[repeat])
         last = len(words) - 1
         for step in range(int(sampled[-1]) + 1):
             here = np.minimum(at, last)
@@ -103,6 +120,7 @@ class Benchmark:
         known[first[1:-1][first[1:-1] > 0] - 1] = False
         total = np.r_[0, np.cumsum(known)]
         text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        bits = self._bits(words)
         candidates = set()
         for low, high, samples, tables in self.classes:
             edits = int(self.most_edits * low)
@@ -114,17 +132,18 @@ class Benchmark:
                 continue
             ends = first[1:][text[starts]]
             for repeat in range(self.repeats):
-                keys = self._walk(words, starts, ends, repeat, samples[repeat])
-                table, items = tables[repeat]
+                keys = self._walk(words, bits[repeat], starts, ends, samples[repeat])
+                table, members = tables[repeat]
                 left, right = np.searchsorted(table, keys, "left"), np.searchsorted(table, keys, "right")
                 for k in np.flatnonzero(right > left):
-                    candidates.update((int(text[starts[k]]), int(i), int(starts[k])) for i in items[left[k] : right[k]])
+                    found = members[left[k] : right[k]].tolist()
+                    candidates.update((int(text[starts[k]]), i, int(starts[k]) - offset) for i, offset in found)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         searched: dict[tuple[int, int], int] = {}
         for doc, item, start in sorted(candidates):
             size = len(self.items[item])
             slack = max(2, int(2 * self.most_edits * size))
-            if start < searched.get((doc, item), -1):
+            if start < searched.get((doc, item), start):
                 continue
             begin, end = max(first[doc], start - slack), min(first[doc + 1], start + 2 * size + slack)
             searched[doc, item] = start + slack

@@ -7,12 +7,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from driftwise.llm.bytetext import text_bytes, word_hashes
 from driftwise.llm.common import shared_folder, tokenizer_file
-from driftwise.llm.decontamination import benchmark_passages, closest, contaminated_documents
+from driftwise.llm.decontamination import Benchmark, benchmark_passages, closest, contaminated_documents
 from driftwise.llm.html_text import extract_text, main_text, page_lines, page_texts, shared_lines
 from driftwise.llm.quality_classifier import document_quality, fit_quality, score_quality
 from driftwise.llm.token_counts import apply_batch, document_token_totals, totals
@@ -119,6 +121,24 @@ def test_benchmark_passages_with_edits_are_found(spark):
     assert benchmark_passages(docs, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [70, 200, 300])
+@pytest.mark.parametrize("place", ["front", "middle", "end", "spread"])
+def test_long_benchmark_passages_are_found_wherever_the_edits_are(size, place):
+    """Items of made-up words, a fifth of which are left out or changed."""
+    rng = np.random.default_rng(size)
+    words, edits = [f"w{k}" for k in range(3000)], size // 5
+    items, texts = [list(rng.choice(words, size)) for _ in range(40)], []
+    for i, item in enumerate(items):
+        first = {"front": 0, "middle": (size - edits) // 2, "end": size - edits}.get(place)
+        edited = rng.choice(size, edits, replace=False) if first is None else range(first, first + edits)
+        passage = [w if k not in edited else "" if i % 2 else "other" for k, w in enumerate(item)]
+        texts.append(" ".join([*rng.choice(words, i), *passage, *rng.choice(words, 20)]))
+    benchmark = Benchmark([*range(40)], pa.array([" ".join(item) for item in items]), 0.2, 0.98)
+    hashes, _, first = word_hashes(*text_bytes(pa.array(texts)))
+    found = {(doc, item) for doc, item, *_ in benchmark.find(hashes, first)}
+    assert found <= {(i, i) for i in range(40)} and len(found) >= 39
+
+
 def test_stored_documents_with_benchmark_items_are_found(spark, sf001, documents):
     items = spark.read.parquet(f"{sf001}/benchmark.parquet").collect()
     exact = {(i, r.item_id) for r in items for i, text in documents if r.text in text}
