@@ -4,6 +4,8 @@ Pages are sorted by host and URL path, and each is paired with the neighbour in
 its host whose path has the longest common beginning. Both pages are cut into
 lines, one per block of markup, and aligned by their longest common
 subsequence. Lines that both share come from the site's template and go.
+Copies of a page share its main text as well, so they are passed over: the
+neighbours are the nearest pages before and after a run of copies.
 
 Two rules go with that. Lines inside elements whose markup names them as menus,
 adverts, forms and the like always go, since sites fill those differently on
@@ -15,7 +17,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import deque
 from collections.abc import Iterator
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -45,6 +49,8 @@ INLINE_ELEMENTS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
     " strong sub sup time tt u var wbr".split()
 )
+#: A page is a copy of another one that has at least this share of its characters.
+COPY_SHARE = 0.9
 #: Elements that often lack their end tag.
 _OPTIONAL_END = frozenset("p li option tr td th dt dd html".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -127,44 +133,72 @@ def shared_lines(lines: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[Line], neighbour: list[Line] | None) -> str:
-    """The lines of the page's main element, or else those that its neighbour doesn't share."""
+def own_lines(lines: list[Line], other: list[Line]) -> list[str] | None:
+    """The lines that ``other`` doesn't share, or None if the page is a copy of it."""
+    shared = shared_lines([x.text for x in lines], [x.text for x in other])
+    own = [line.text for i, line in enumerate(lines) if i not in shared]
+    return own if sum(map(len, own)) > (1 - COPY_SHARE) * sum(len(x.text) for x in lines) else None
+
+
+def main_text(lines: list[Line], *neighbours: list[Line] | None) -> str:
+    """The lines of the page's main element, or else those that the first neighbour it isn't a copy of doesn't share."""
     if any(line.main for line in lines):
         return " ".join(line.text for line in lines if line.main)
-    shared = shared_lines([x.text for x in lines], [x.text for x in neighbour]) if neighbour else set()
-    return " ".join(line.text for i, line in enumerate(lines) if i not in shared)
+    for other in neighbours:
+        if other and (own := own_lines(lines, other)) is not None:
+            return " ".join(own)
+    return " ".join(line.text for line in lines)
 
 
-def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of pages that come sorted by host and path; three pages are held at a time."""
-    before = current = None  # (row, host, path, lines)
+class Page(NamedTuple):
+    host: str
+    path: str
+    lines: list[Line]
+
+    def copies(self, other: Page) -> bool:
+        if self.host != other.host or self.lines == other.lines:
+            return self.host == other.host
+        if any(line.main for line in (*self.lines, *other.lines)):
+            return False
+        return own_lines(self.lines, other.lines) is None
 
-    def closeness(a: tuple | None, b: tuple | None) -> int:
-        if not a or not b or a[1] != b[1]:
-            return -1
-        return next((i for i, (x, y) in enumerate(zip(a[2], b[2])) if x != y), min(len(a[2]), len(b[2])))
 
-    def text(after: tuple | None) -> str:
-        left, right = closeness(before, current), closeness(current, after)
-        nearest = None if max(left, right) < 0 else before if left >= right else after
-        return main_text(current[3], nearest and nearest[3])
+def _run_texts(before: Page | None, run: list[Page], after: Page | None) -> Iterator[str]:
+    """The main texts of a run of copies between two other pages."""
+    others = [x for x in (before, after) if x and x.host == run[0].host]
+    for page in run:
+        nearest = sorted(others, key=lambda x: -len(commonprefix((x.path, page.path))))
+        yield main_text(page.lines, *(x.lines for x in nearest))
+
+
+def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of pages that come sorted by host and path; a run of copies is held until another page follows."""
+    before, run = None, []
+    waiting, texts = deque(), []
+
+    def finished() -> Iterator[pa.RecordBatch]:
+        while waiting and len(texts) >= len(waiting[0]):
+            rows = waiting.popleft()
+            yield pa.record_batch([*rows.columns, pa.array(texts[: len(rows)], pa.string())], [*rows.schema.names, "text"])
+            del texts[: len(rows)]
 
-    names = None
     for batch in batches:
         *others, hosts, paths, pages = batch.columns
-        names = [*batch.schema.names[:-3], "text"]
-        texts, rows = [], []
-        for i, (host, path, page) in enumerate(zip(hosts.to_pylist(), paths.to_pylist(), pages)):
-            after = (pa.record_batch([c.slice(i, 1) for c in others], names[:-1]), host, path, page_lines(page.as_py()))
-            if current:
-                texts.append(text(after))
-                rows.append(current[0])
-            before, current = current, after
-        if rows:
-            table = pa.Table.from_batches(rows).combine_chunks()
-            yield pa.record_batch([*(c.combine_chunks() for c in table.columns), pa.array(texts, pa.string())], names)
-    if current:
-        yield pa.record_batch([*current[0].columns, pa.array([text(None)], pa.string())], names)
+        rows = pa.record_batch(others, batch.schema.names[:-3])
+        waiting.append(rows.take(pa.array(range(len(rows)), pa.int64())))  # a copy, which doesn't keep the pages in memory
+        for host, path, page in zip(hosts.to_pylist(), paths.to_pylist(), pages):
+            page = Page(host, path, page_lines(page.as_py()))
+            if run and page.copies(run[0]):
+                run.append(page._replace(lines=run[0].lines) if page.lines == run[0].lines else page)
+                continue
+            if run:
+                texts += _run_texts(before, run, page)
+                before = run[-1]
+            run = [page]
+        yield from finished()
+    if run:
+        texts += _run_texts(before, run, None)
+    yield from finished()
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -172,8 +206,8 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
 
     White space within a line becomes one space, and lines are joined by one
     space. A null or empty page has an empty text. A page without a neighbour
-    in its host, or without a URL, keeps all lines that its markup doesn't rule
-    out. An existing column ``text`` is replaced; all others pass through.
+    in its host other than copies, or without a URL, keeps all lines that its
+    markup doesn't rule out. An existing column ``text`` is replaced; all others pass through.
     Pages are range-partitioned by host and path, so a large host is spread
     over many tasks; a page at the edge of a task is paired within the task.
     """

@@ -15,7 +15,7 @@ import corpus_pipeline
 from driftwise.llm.bytetext import text_bytes, word_hashes
 from driftwise.llm.common import shared_folder, tokenizer_file
 from driftwise.llm.decontamination import Benchmark, benchmark_passages, closest, contaminated_documents
-from driftwise.llm.html_text import extract_text, main_text, page_lines, page_texts, shared_lines
+from driftwise.llm.html_text import _extracted, extract_text, main_text, page_lines, page_texts, shared_lines
 from driftwise.llm.quality_classifier import document_quality, fit_quality, score_quality
 from driftwise.llm.token_counts import apply_batch, document_token_totals, totals
 
@@ -80,6 +80,29 @@ def test_pages_without_a_main_element_lose_what_their_neighbour_shares(spark):
     assert found.count() == 10 and extract_text(pages.limit(0)).count() == 0
 
 
+def test_repeated_pages_keep_their_main_text(spark):
+    """Made-up pages: rows given twice, one page under several URLs, and copies that differ by a counter."""
+    page = "<div>Menu</div><p>{0} begins here and goes on for a while</p><p>{0} ends</p><div>Seen {1}</div><div>Imprint</div>"
+    rows = [(i, f"http://a.example/x?id={i}", page.format("one", 1)) for i in range(4)]
+    rows += [(10 + i, f"http://a.example/y/{i}", page.format("two", i)) for i in range(4)]
+    rows += [(20, "http://b.example/", page.format("alone", 1))] * 3
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    assert sorted(r.page_id for r in found) == sorted(r[0] for r in rows)
+    for r in found:
+        name = "alone" if r.page_id == 20 else "two" if r.page_id >= 10 else "one"
+        assert f"{name} begins here and goes on for a while {name} ends" in r.text
+
+
+def test_texts_of_runs_of_copies_lose_the_template():
+    """Made-up pages of one host in batches of two, as one task reads them."""
+    page = "<div>Menu</div><p>{0} begins here</p><div>Imprint</div>"
+    names = ["one", "one", "one", "two", "two", "three"]
+    columns = [pa.array([*range(6)]), pa.array(["h"] * 6), pa.array([f"/{i}" for i in range(6)]), pa.array([page.format(x) for x in names])]
+    table = pa.record_batch(columns, ["page_id", "_host", "_path", "_page"])
+    found = pa.Table.from_batches(_extracted(table.slice(i, 2) for i in (0, 2, 4))).to_pylist()
+    assert found == [{"page_id": i, "text": f"{x} begins here"} for i, x in enumerate(names)]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = np.random.default_rng(2)
     for _ in range(200):
