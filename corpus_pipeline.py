@@ -15,14 +15,14 @@ from driftwise.llm.common import land, read_table, tokenizer_file
 from driftwise.llm.decontamination import benchmark_passages
 from driftwise.llm.jaccard_join import near_duplicates
 from driftwise.llm.line_dedup import remove_repeated_lines
-from driftwise.llm.quality_classifier import THRESHOLD, fit_quality, held_out, score_quality
+from driftwise.llm.quality_classifier import METADATA, THRESHOLD, fit_quality, held_out, score_quality
 from driftwise.llm.sentence_pieces import encode_pieces
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labels that aren't held out."""
-    machine = fit_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out()))
-    return score_quality(docs, machine).where(F.col("score") >= THRESHOLD).select(*docs.columns)
+    machine = fit_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out()), metadata=METADATA)
+    return score_quality(docs, machine, metadata=METADATA).where(F.col("score") >= THRESHOLD).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

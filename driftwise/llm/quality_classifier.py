@@ -29,6 +29,8 @@ RANK = 8
 #: At most this many labelled texts of each class are used to fit.
 MOST_PER_CLASS = 4000
 THRESHOLD = 0.3
+#: Columns of ``documents`` that are features besides the text.
+METADATA = ("n_chars",)
 
 _BYTES = np.arange(256)
 _CLASSES = np.stack(
@@ -235,8 +237,8 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document, learnt from the labels of the four fifths that aren't held out."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    machine = fit_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out()))
-    return score_quality(docs, machine).select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", *METADATA)
+    machine = fit_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out()), metadata=METADATA)
+    return score_quality(docs, machine, metadata=METADATA).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

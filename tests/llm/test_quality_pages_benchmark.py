@@ -32,6 +32,19 @@ def test_quality_of_held_out_documents(spark, sf001):
     assert np.mean([y == p for y, _, p in held]) > 0.95
 
 
+def test_quality_is_learnt_from_metadata_too(spark, tmp_path):
+    """Made-up rows of one text, which only ``n_chars`` tells apart."""
+    rows = [(i, "the same text", 10 if i % 2 else 100_000) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    scores = {r.doc_id: r.score for r in document_quality(spark, str(tmp_path)).collect()}
+    assert min(scores[i] for i in range(1, 200, 2)) > max(scores[i] for i in range(0, 200, 2))
+    kept = {r.doc_id for r in corpus_pipeline.good_documents(spark, docs, str(tmp_path)).collect()}
+    assert kept == {i for i in scores if scores[i] >= 0.3}
+
+
 def test_quality_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 5), (None, "", None), (2, "word " * 20000, 1)], "doc_id long, text string, n long")
     labels = spark.createDataFrame([(1, None), (None, 1), (2, 7)], "doc_id long, quality int")
