@@ -23,7 +23,7 @@ def weighted_vote_columns(members: Sequence[tuple[Column, float | Column]]) -> C
     return F.when(den > 0, F.least(F.greatest(num / den, F.lit(0.0)), F.lit(1.0))).otherwise(F.lit(0.5))
 
 
-def _poisson_cdf(lam: float, tail: float = 1e-17) -> list[float]:
+def poisson_cdf(lam: float, tail: float = 1e-17) -> list[float]:
     """Cumulative Poisson(lam) probabilities P(X <= k) for k = 0, 1, ... until the tail is negligible."""
     out, p, k, acc = [], math.exp(-lam), 0, 0.0
     while True:
@@ -38,7 +38,7 @@ def _poisson_cdf(lam: float, tail: float = 1e-17) -> list[float]:
 def poisson_draw(u: Column, lam: float = 1.0) -> Column:
     """Poisson(lam) variate from a uniform ``u`` by inverse CDF: the number of
     cumulative probabilities at or below u."""
-    cdf = F.array(*[F.lit(c) for c in _poisson_cdf(lam)])
+    cdf = F.array(*[F.lit(c) for c in poisson_cdf(lam)])
     return F.aggregate(cdf, F.lit(0), lambda acc, c: acc + F.when(c <= u, 1).otherwise(0))
 
 

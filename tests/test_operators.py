@@ -299,3 +299,32 @@ def test_matrix_keeps_curves_alarms_and_changes_of_each_run(spark, tmp_path):
     for event in events:
         assert event["rows_seen"] - 5000 in {a["instance"] for a in alarms}
         assert set(event["removed"]) <= set(range(20)) and event["removed"] == sorted(event["removed"])
+
+
+def test_a_tree_of_ten_thousand_nodes_scores_rows(spark):
+    tree = HoeffdingTree(2)
+    ready = [(0, 0.0, 1.0)]
+    while len(tree.nodes) < 10_001:
+        i, low, high = ready.pop(0)
+        middle = (low + high) / 2
+        tree._split(tree.nodes[i], 1, middle, np.array([1 - (low + middle) / 2, (low + middle) / 2]), np.array([1 - (middle + high) / 2, (middle + high) / 2]))
+        ready += [(tree.nodes[i].left, low, middle), (tree.nodes[i].right, middle, high)]
+    rows = spark.range(5000).select(F.array(F.lit(None).cast("double"), F.col("id") / 5000).alias("features"))
+    scored = rows.select(tree.probability_column(F.col("features")).alias("p"), F.col("features")[1].alias("x")).collect()
+    assert max(abs(r.p - r.x) for r in scored) < 1 / 4000
+
+
+def test_members_split_on_their_own_features_after_a_drift(spark):
+    from driftwise.operators.backtest import Backtest, BacktestConfig
+
+    n, draw = 12000, np.random.default_rng(7)
+    x = draw.random((n, 6))
+    y = np.where(np.arange(n) < 6000, x[:, 0] > 0.5, x[:, 0] <= 0.5).astype(int)
+    rows = spark.createDataFrame([(i, x[i].tolist(), int(y[i])) for i in range(n)], "seq long, features array<double>, label int")
+    cfg = BacktestConfig(model="SRP", lam=6.0, members=6, subspace=3, block=1000)
+    before = {m: f for m, f in Backtest(spark, rows, 6, n, cfg, "")._patches(3, cfg.seed, None).items()}
+    bt = Backtest(spark, rows, 6, n, cfg, f"{spark.sparkContext.getCheckpointDir()}/own-features")
+    models = bt.run().models
+    assert any(features != before[m] for m, features, _ in models)
+    for _, features, tree in models:
+        assert {node.feature for node in tree.nodes.values() if not node.is_leaf} <= set(features)
