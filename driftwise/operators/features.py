@@ -104,6 +104,13 @@ def rolling_ctr_and_frequency(stream: DataFrame, key: str, label: str, n: int, p
     )
 
 
+def hashed_categories(rows: DataFrame, n_hash: int = 100) -> DataFrame:
+    """Adds ``hashed``: the categorical log's 21 columns and three hour crosses; needs ``hour_of_day``."""
+    tokens = [(c, F.col(c)) for c in CATEGORICAL_LOG_COLUMNS]
+    tokens += [(name, cross_token_value(c, "hour_of_day")) for c, name in HOUR_CROSSES]
+    return hashed_token_columns(rows, tokens, n_hash, "nan")
+
+
 def categorical_log_features(stream: DataFrame, n_hash: int = 100, window: int = 1000,
                              block: int = DEFAULT_BLOCK) -> DataFrame:
     """The 109-feature stream of the categorical log.
@@ -118,9 +125,7 @@ def categorical_log_features(stream: DataFrame, n_hash: int = 100, window: int =
     app = rolling_ctr_and_frequency(stream, "app_id", "click", window, "app", block).drop("app_freq_rolling")
     feats = cal.join(site, "seq").join(app, "seq")
     feats = row_delta(feats, "site_freq_rolling", "seq", "site_freq_delta", block)
-    tokens = [(c, F.col(c)) for c in CATEGORICAL_LOG_COLUMNS]
-    tokens += [(name, cross_token_value(c, "hour_of_day")) for c, name in HOUR_CROSSES]
-    feats = hashed_token_columns(feats, tokens, n_hash, "nan")
+    feats = hashed_categories(feats, n_hash)
     return feats.select("seq", *CALENDAR_FEATURES, *CATEGORICAL_ROLLING, "hashed", F.col("click").alias("class"))
 
 

@@ -281,6 +281,39 @@ def gain_shift(ig_by_side: DataFrame) -> DataFrame:
     return piv.select("feature", "ig_before", "ig_after", (F.col("ig_after") - F.col("ig_before")).alias("delta"))
 
 
+def gain_shifts(
+    stream: DataFrame,
+    alarms: DataFrame,
+    n: int,
+    numeric: Sequence[tuple[int, Column]],
+    nominal: Sequence[tuple[int, Column]],
+    label: str = "label",
+    bins: int = 10,
+) -> DataFrame:
+    """(alarm_at, feature, ig_before, ig_after, delta) for every distinct ``alarm_at`` of ``alarms``.
+
+    The gain is that of the ``n`` rows before the alarm and of the ``n`` rows
+    from it on. Alarms with fewer than ``n`` / 4 rows before them or ``n`` after
+    them are left out. Rows meet the alarms around them by range: both are cut into
+    stretches of ``n`` rows, of which an alarm's windows touch three at most. One
+    job then ranks all windows, however many there are.
+    """
+    at, s = F.col("alarm_at"), F.col("seq")
+    last = stream.agg(F.max("seq")).first()[0]
+    wanted = alarms.select(at.cast("bigint").alias("alarm_at")).distinct().where((at >= n // 4) & (at + n - 1 <= F.lit(last)))
+    stretch = F.sequence(F.floor(F.greatest(at - n, F.lit(0)) / n), F.floor((at + n - 1) / n))
+    near = stream.withColumn("_stretch", F.floor(s / n)).join(wanted.select("alarm_at", F.explode(stretch).alias("_stretch")), "_stretch")
+    around = near.where((s >= at - n) & (s < at + n))
+    # Both sides of an alarm are scopes of their own: an even number, then an odd one.
+    gains = information_gain(around, numeric, nominal, at * 2 + (s >= at).cast("bigint"), label, bins)
+    side = {name: F.max(F.when(F.col("scope") % 2 == odd, F.col("ig"))).alias(name) for odd, name in enumerate(("ig_before", "ig_after"))}
+    return (
+        gains.groupBy(F.floor(F.col("scope") / 2).alias("alarm_at"), "feature")
+        .agg(*side.values())
+        .withColumn("delta", F.col("ig_after") - F.col("ig_before"))
+    )
+
+
 def drift_top_k(shift: DataFrame, k: int, threshold: float, scope_cols: Sequence[str] = ()) -> DataFrame:
     """Re-selection after a drift from the later ranking and the gain change.
 

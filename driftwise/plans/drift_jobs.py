@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from driftwise.functions.columns import error01
 from driftwise.operators.drift import detect_drift, inject_drift
+from driftwise.operators.selection import gain_shifts
 from driftwise.operators.windows import local_ctr
+from driftwise.plans.display_log_jobs import FEATURE_NAMES, WINDOW, nominal_features, numeric_features
 from driftwise.plans.impressions_jobs import stand_in_predictions
 from driftwise.plans.materialize import materialize
 from driftwise.plans.sql_common import DISPLAY_LOG_STREAM_SQL
-from driftwise.sources.click_logs import load_display_log_stream, load_impressions_stream
+from driftwise.sources.click_logs import CATEGORICAL_LOG_COLUMNS, load_display_log_stream, load_impressions_stream, read_table
 
 # Detector sensitivity used on real click logs.
 ADWIN_DELTA = 0.002
@@ -94,3 +96,21 @@ WHERE seq < n // 4
 UNION ALL
 SELECT n // 4 + seq - n // 2 AS position, 'after' AS side, seq AS source_seq, label FROM dstream, sz
 WHERE seq >= n // 2"""
+
+
+def explain_drift_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each feature told about clicks in the 5,000 rows before and after every alarm of every run on the two logs."""
+    alarms = read_table(spark, tables_dir, "drift_alarms").select("run_id", F.col("instance").alias("alarm_at")).distinct()
+    alarms = alarms.join(read_table(spark, tables_dir, "runs").select("run_id", "dataset"), "run_id")
+    categories = [(i, F.col(c)) for i, c in enumerate(CATEGORICAL_LOG_COLUMNS)]
+    logs = [
+        ("impressions_log", load_impressions_stream(spark, tables_dir), [], categories, "click", CATEGORICAL_LOG_COLUMNS),
+        ("display_log", load_display_log_stream(spark, tables_dir), numeric_features(), nominal_features(), "label", FEATURE_NAMES),
+    ]
+    explained = []
+    for dataset, stream, numeric, nominal, label, names in logs:
+        raised = alarms.where(F.col("dataset") == dataset)
+        shifts = gain_shifts(materialize(spark, stream, f"{dataset}-stream"), raised, WINDOW, numeric, nominal, label)
+        name = F.element_at(F.array(*map(F.lit, names)), F.col("feature") + 1).alias("feature_name")
+        explained.append(raised.join(shifts, "alarm_at").select("run_id", "alarm_at", name, "ig_before", "ig_after", "delta"))
+    return explained[0].union(explained[1])

@@ -328,3 +328,21 @@ def test_members_split_on_their_own_features_after_a_drift(spark):
     assert any(features != before[m] for m, features, _ in models)
     for _, features, tree in models:
         assert {node.feature for node in tree.nodes.values() if not node.is_leaf} <= set(features)
+
+
+def test_gain_shifts_of_many_alarms_match_each_alone(spark, sf0001):
+    from driftwise.operators.selection import gain_shifts, information_gain
+    from driftwise.plans.display_log_jobs import nominal_features, numeric_features
+    from driftwise.plans.materialize import materialize
+    from driftwise.sources.click_logs import load_display_log_stream
+
+    rows = materialize(spark, load_display_log_stream(spark, sf0001), "gain-rows")
+    features, last = (numeric_features()[:4], nominal_features()[:4]), rows.count() - 100
+    alarms = spark.createDataFrame([(t,) for t in (3, 25, 130, 131, 131, 222, last, last + 1)], "alarm_at long")
+    found = {(r.alarm_at, r.feature): (r.ig_before, r.ig_after) for r in gain_shifts(rows, alarms, 100, *features).collect()}
+    assert {t for t, _ in found} == {25, 130, 131, 222, last}
+    for t in (25, 131, last):
+        for side, (low, high) in enumerate([(t - 100, t), (t, t + 100)]):
+            part = rows.where((F.col("seq") >= low) & (F.col("seq") < high))
+            for r in information_gain(part, *features).collect():
+                assert found[t, r.feature][side] == pytest.approx(r.ig, abs=1e-9)
