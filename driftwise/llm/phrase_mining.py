@@ -29,6 +29,7 @@ from driftwise.llm.terms import LOWER, chunks, span_hashes, word_spans
 NO_LANGUAGE = "und"
 #: Rows held back in a task until they are counted together.
 HELD = 3_000_000
+SALTS = 64
 
 _ENDS_PIECE = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 _BETWEEN = _ENDS_PIECE | np.isin(np.arange(256), [*b" \t"])
@@ -174,11 +175,13 @@ def collocations(counts: DataFrame, best: int = 2000) -> DataFrame:
         "*", F.expr("substring_index(phrase, ' ', k)").alias("first"), F.expr("substring_index(phrase, ' ', k - size)").alias("rest")
     )
     part = counts.where("size > 0")
-    totals = counts.where("size = 0").select("lang", F.col("n"))
+    # A language can have most of the phrases, so its total meets them in several tasks.
+    totals = counts.where("size = 0").select("lang", "n", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     scored = (
         cuts.join(part.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l")), ["lang", "first"])
         .join(part.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r")), ["lang", "rest"])
-        .join(totals, "lang")
+        .withColumn("salt", F.pmod(F.hash("phrase"), F.lit(SALTS)))
+        .join(totals, ["lang", "salt"])
         .withColumn("score", F.expr("(1000bd * cast(a AS decimal(17, 0)) * cast(n AS decimal(17, 0))) div (cast(l AS decimal(17, 0)) * cast(r AS decimal(17, 0)))"))
     )
     lowest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
