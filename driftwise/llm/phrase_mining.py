@@ -1,7 +1,7 @@
 """Collocations: phrases of a corpus that occur far more often than their parts suggest.
 
-1. Counts of words, then of pairs of frequent words, fill a filter of fixed size.
-   A pair that occurs too rarely can't be part of a phrase, so pieces are cut there.
+1. Word and word-pair counts, keyed by hash, fill a filter of fixed size. A pair
+   that occurs too rarely can't be part of a phrase, so pieces are cut there.
 2. What is left is a weighted de Bruijn graph: each position starts an edge of the
    longest phrase, which joins two overlapping nodes one word shorter, or at the
    end of a piece a shorter rest. Edges are summed over the corpus.
@@ -30,6 +30,8 @@ NO_LANGUAGE = "und"
 #: Rows held back in a task until they are counted together.
 HELD = 3_000_000
 SALTS = 64
+#: Words and pairs are counted by this part of their hash; if two meet by chance, a rare pair may pass the filter.
+COUNTED_BITS = np.uint64((1 << 40) - 1)
 
 _ENDS_PIECE = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 _BETWEEN = _ENDS_PIECE | np.isin(np.arange(256), [*b" \t"])
@@ -73,22 +75,17 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[list[str], _Words]]:
         yield names, _Words(data[a:b], np.clip(bounds[first : last + 1] - a, 0, b - a), codes[first:last], keys)
 
 
-def _count_keys(batches: Iterator[pa.RecordBatch], words_in: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Counts of words, or of pairs of words that ``words_in`` lets pass, by hash."""
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
 
     def counted() -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
+        keys, n = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]) & COUNTED_BITS, return_counts=True)
         held.clear()
         return pa.record_batch({"key": pa.array(keys.view(np.int64)), "n": pa.array(n.astype(np.int64))})
 
     for batch in batches:
         for _, words in _chunks(batch):
-            if words_in is None:
-                held.append(words.hashes)
-            else:
-                known = maybe_in(words_in, words.hashes)
-                held.append(words.pairs()[words.goes_on & known & np.r_[known[1:], False][: len(known)]])
+            held += [words.hashes, words.pairs()[words.goes_on]]
             if sum(map(len, held)) > HELD:
                 yield counted()
     yield counted()
@@ -151,15 +148,9 @@ def phrase_counts(
     is the same with any.
     """
     texts = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    spark = docs.sparkSession
-
-    def frequent_keys(words_in: np.ndarray | None) -> np.ndarray:
-        known = spark.sparkContext.broadcast(words_in)
-        keys = texts.mapInArrow(lambda batches: _count_keys(batches, known.value), "key long, n long")
-        return key_filter(keys.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "key", filter_bits)
-
-    words_in = frequent_keys(None)
-    frequent = spark.sparkContext.broadcast(words_in | frequent_keys(words_in))
+    pairs = texts.mapInArrow(_count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    table = key_filter(pairs.where(F.col("n") >= least), "key", filter_bits)
+    frequent = docs.sparkSession.sparkContext.broadcast(table)
     schema = "lang string, phrase string, size int, n long"
     edges = texts.mapInArrow(lambda batches: _edges(batches, frequent.value, longest), schema)
     summed = edges.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
