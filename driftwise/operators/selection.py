@@ -15,12 +15,12 @@ midpoint binary search over the cuts first meets an equal one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftwise.operators.ordering import ordered_prefix
+from driftwise.operators.ordering import ordered_prefix, with_sequence
 
 # Decimal places IG is rounded to before ranking, so ties do not depend on
 # summation order.
@@ -338,21 +338,39 @@ def drift_top_k(shift: DataFrame, k: int, threshold: float, scope_cols: Sequence
     return kept.unionByName(fallback).drop("_r")
 
 
-def apply_selections(rows: DataFrame, epochs: DataFrame, every: int, initial: Sequence[int],
-                     seq_col: str = "seq") -> DataFrame:
+def selection_ranges(epochs: DataFrame, last: int, stretch: int) -> DataFrame:
+    """(stretch, since, until, selected, epoch): where each selection holds, cut into stretches of rows.
+
+    A selection holds from ``since`` = rows_seen up to the next one, the latest
+    up to row ``last``. Selections may lie at any distance from each other. Each
+    finds the next by its number, so no window spans all of them.
+    """
+    numbered = with_sequence(epochs.where(F.col("rows_seen") <= last), ["rows_seen"], "_nth")
+    following = numbered.select((F.col("_nth") - 1).alias("_nth"), F.col("rows_seen").alias("until"))
+    held = numbered.join(following, "_nth", "left").select(
+        F.col("rows_seen").alias("since"), F.coalesce("until", F.lit(last + 1)).alias("until"), "selected", "epoch")
+    stretches = F.sequence(F.floor(F.col("since") / stretch), F.floor((F.col("until") - 1) / stretch))
+    return held.where("until > since").select(F.explode(stretches).alias("stretch"), "*")
+
+
+def apply_selections(rows: DataFrame, epochs: DataFrame, stretch: int, initial: Sequence[int], seq_col: str = "seq",
+                     land: Callable[[DataFrame], DataFrame] = lambda ranges: ranges) -> DataFrame:
     """Each row with the selection in force when it is scored and its model epoch.
 
-    ``epochs`` has (rows_seen, selected, epoch) for re-selections made after
-    every ``every`` rows; a set made after t rows applies from seq = t, so a
-    row reads the set made at floor(seq / every) * every: an equi-join on that
-    key (an as-of join whose steps are known). Rows before the first set get
-    ``initial`` and epoch 0. Broadcast ``epochs`` only when its size is checked.
+    ``epochs`` has (rows_seen, selected, epoch), at even or uneven positions: a
+    set made after t rows applies from seq = t until the next. Rows meet the sets
+    of their own stretch of ``stretch`` rows only. Rows before the first set get
+    ``initial`` and epoch 0. ``land`` may store the ranges, or mark them for
+    broadcast once their size is checked.
     """
-    keyed = rows.withColumn("_t", (F.floor(F.col(seq_col) / every) * every).cast("bigint"))
-    joined = keyed.join(epochs.withColumnRenamed("rows_seen", "_t"), "_t", "left")
+    last = rows.agg(F.max(seq_col)).first()[0]
+    ranges = land(selection_ranges(epochs, -1 if last is None else int(last), stretch))
+    r, s = rows.alias("r"), ranges.alias("s")
+    seq = F.col(f"r.{seq_col}")
+    meets = (F.floor(seq / stretch) == F.col("s.stretch")) & (seq >= F.col("s.since")) & (seq < F.col("s.until"))
     start = F.array(*[F.lit(int(i)) for i in sorted(initial)])
-    return joined.select(
-        *[c for c in rows.columns],
-        F.coalesce(F.col("epoch"), F.lit(0)).cast("int").alias("epoch"),
-        F.coalesce(F.col("selected"), start).alias("selected"),
+    return r.join(s, meets, "left").select(
+        "r.*",
+        F.coalesce(F.col("s.epoch"), F.lit(0)).cast("int").alias("epoch"),
+        F.coalesce(F.col("s.selected"), start).alias("selected"),
     )

@@ -61,15 +61,15 @@ def selection_epochs(periodic: DataFrame, k: int) -> DataFrame:
 def apply_selections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stream row with the periodic selection in force, its epoch and its selected values.
 
-    A set made after t rows applies from seq = t, so the row at ``seq`` reads
-    the set made at floor(seq / 5000) * 5000: an equi-join on that key, with
-    the per-window table broadcast when it is small.
+    A set made after t rows applies from seq = t until the next one; the table of
+    sets is broadcast when it is small.
     """
     stream = materialize(spark, load_display_log_stream(spark, tables_dir), "apply-sel-stream")
     periodic = sel.periodic_top_k(stream, numeric_features(), nominal_features(), TOP_K, WINDOW, WINDOW, label="label")
-    epochs = broadcast_if_small(materialize(spark, selection_epochs(periodic, TOP_K), "apply-sel-epochs"))
+    epochs = materialize(spark, selection_epochs(periodic, TOP_K), "apply-sel-epochs")
     rows = stream.select("seq", "label", feature_texts().alias("_v"))
-    applied = sel.apply_selections(rows, epochs, WINDOW, range(TOP_K))
+    applied = sel.apply_selections(rows, epochs, WINDOW, range(TOP_K),
+                                   land=lambda ranges: broadcast_if_small(materialize(spark, ranges, "apply-sel-ranges")))
     return applied.select(
         "seq", "epoch", "selected", F.transform("selected", lambda i: F.col("_v")[i]).alias("values"), "label"
     )

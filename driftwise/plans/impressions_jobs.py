@@ -179,6 +179,31 @@ SELECT seq,
 FROM preds"""
 
 
+def trailing_custom_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC and median log loss of each row's latest 1,000 predictions, as an example of metrics that the caller supplies."""
+    metrics = {"win_auc": ev.window_auc, "win_median_loss": ev.window_median_loss}
+    return ev.trailing_metric(_predictions(spark, tables_dir), metrics, 1000)
+
+
+# The AUC follows from the sum of the clicked rows' ranks in the window, ties sharing their mean rank.
+TRAILING_CUSTOM_METRICS_SQL = f"""WITH {IMPRESSIONS_STREAM_SQL}, {STAND_IN_PREDICTIONS_SQL},
+ranked AS (
+    SELECT e.seq, r.label, rank() OVER (PARTITION BY e.seq ORDER BY r.p)
+           + (count(*) OVER (PARTITION BY e.seq, r.p) - 1) / 2 AS place
+    FROM preds e JOIN preds r ON r.seq BETWEEN e.seq - 999 AND e.seq
+),
+auc AS (
+    SELECT seq, sum(label) AS k, count(*) - sum(label) AS m, sum(CASE WHEN label = 1 THEN place ELSE 0 END) AS places
+    FROM ranked GROUP BY seq
+),
+losses AS (
+    SELECT seq, median({_LOSS_SQL}) OVER (ORDER BY seq ROWS BETWEEN 999 PRECEDING AND CURRENT ROW) AS win_median_loss
+    FROM preds
+)
+SELECT seq, CASE WHEN k > 0 AND m > 0 THEN (places - k * (k + 1) / 2) / (k * m) ELSE 0.5 END AS win_auc, win_median_loss
+FROM auc JOIN losses USING (seq)"""
+
+
 def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric snapshots every 1,000 rows of the stand-in run, plus a final partial one."""
     preds = materialize(spark, _predictions(spark, tables_dir), "learning-curve-preds")

@@ -208,6 +208,40 @@ def test_apply_selections_matches_brute_force(spark):
         assert got[s] == want, s
 
 
+@pytest.mark.parametrize("starts", [[3, 4, 19, 90], [0], [], [40, 41, 99, 150]])
+def test_selections_at_uneven_positions_hold_until_the_next(spark, starts):
+    from driftwise.operators.selection import apply_selections
+
+    rows = spark.range(100).select(F.col("id").alias("seq"), (F.col("id") % 3).alias("label"))
+    epochs = spark.createDataFrame([(t, [t, t + 1], i + 1) for i, t in enumerate(starts)],
+                                   "rows_seen bigint, selected array<int>, epoch int")
+    got = apply_selections(rows, epochs, 7, [1, 0]).collect()
+    assert len(got) == 100
+    for r in got:
+        made = [t for t in starts if t <= r["seq"]]
+        want = (len(made), [made[-1], made[-1] + 1]) if made else (0, [0, 1])
+        assert (r["epoch"], list(r["selected"])) == want and r["label"] == r["seq"] % 3
+
+
+def test_any_metric_over_a_trailing_window(spark):
+    from statistics import median
+
+    from driftwise.operators.evaluation import trailing_metric, window_auc
+
+    rows = [(i, (i * 7 % 11) / 10, int(i * 5 % 7 < 2)) for i in range(60)]
+    preds = spark.createDataFrame(rows, "seq bigint, p double, label int").repartition(5)
+    metrics = {"auc": window_auc, "middle": lambda p, label: median(p), "clicks": lambda p, label: label.sum()}
+    for n, block in ((8, 10), (25, 10), (1, 4)):
+        got = {r["seq"]: r for r in trailing_metric(preds, metrics, n, block).collect()}
+        assert sorted(got) == list(range(60))
+        for i in range(60):
+            window = rows[max(0, i - n + 1): i + 1]
+            pairs = [(a > b) + (a == b) / 2 for _, a, y in window if y for _, b, z in window if not z]
+            assert got[i]["auc"] == pytest.approx(sum(pairs) / len(pairs) if pairs else 0.5)
+            assert got[i]["middle"] == pytest.approx(median(p for _, p, _ in window))
+            assert got[i]["clicks"] == sum(y for *_, y in window)
+
+
 def test_graft_replaces_a_subtree_with_consistent_ids(spark):
     main = HoeffdingTree(3, grace=10)
     main._split(main.nodes[0], 0, 0.5, np.array([5.0, 1.0]), np.array([1.0, 5.0]))

@@ -7,6 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from conftest import data_root
 from driftwise.plans.ingest_jobs import ingest_display_log_table, ingest_display_log_tsv
 from driftwise.sources.arff import read_arff, write_arff
@@ -20,13 +23,48 @@ def test_arff_round_trip_keeps_order_values_and_missing(spark):
     write_arff(df, path, "demo", ["a", "b"], [("h", "h_", 2)], partitions=3)
     lines = [r["value"] for r in spark.read.text(path).collect()]
     assert lines[0] == "@relation demo" and "@attribute class {0,1}" in lines
-    back = read_arff(spark, path).collect()
+    back = read_arff(spark, path).orderBy("seq").collect()
+    assert [r["seq"] for r in back] == list(range(50))
     assert [r["a"] for r in back] == [r[1] for r in rows]
     assert [r["b"] for r in back] == [r[2] for r in rows]
     assert [(r["h_0"], r["h_1"]) for r in back] == [tuple(r[3]) for r in rows]
     assert [r["class"] for r in back] == [str(r[4]) for r in rows]
 
 
+def test_arff_texts_may_hold_anything(spark):
+    texts = ["?", "", None, "a,b", "it's", '"', "back\\slash\\", "%x", "two\nlines\r\n", "@data", " padded ", "\\n", "\u2028", "'" * 9000]
+    rows = [(i, float(i), t, texts[i - 1], i % 2) for i, t in enumerate(texts)]
+    path = os.path.join(tempfile.mkdtemp(prefix="arff-", dir="/tmp"), "f.arff")
+    write_arff(spark.createDataFrame(rows, "seq bigint, a double, t string, u string, class int"), path, "texts", ["a"],
+               partitions=3, text_cols=["t", "u"])
+    back = read_arff(spark, path).orderBy("seq").collect()
+    assert [(r["seq"], r["a"], r["t"], r["u"], int(r["class"])) for r in back] == rows
+
+
+def test_one_arff_file_is_read_by_many_tasks_in_order(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="arff-", dir="/tmp"), "f.arff")
+    with open(path, "w") as out:
+        out.write("% a comment\n@RELATION 'my data'\n\n@Attribute 'first one' REAL\n@attribute kind {x,'y z'}\n@attribute last string\n@DATA\n")
+        for i in range(3000):
+            out.write(f"{i}, 'y z' ,?\n" if i % 3 else f"\n% between rows\n?,x,\"t {i}\"\n")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4096")
+    try:
+        table = read_arff(spark, path, class_index=1)
+        assert spark.read.text(path).rdd.getNumPartitions() > 5
+        back = table.orderBy("seq").collect()
+    finally:
+        spark.conf.set(size, before)
+    want = [(i, float(i), "y z", None) if i % 3 else (i, None, "x", f"t {i}") for i in range(3000)]
+    assert table.columns == ["seq", "first one", "class", "last"] and [tuple(r) for r in back] == want
+
+
+def test_missing_arff_file_is_an_error(spark):
+    with pytest.raises(AnalysisException):
+        read_arff(spark, "/tmp/no-such-folder/f.arff")
+
+
 def test_tab_separated_log_ingests_like_the_table(spark):
     raw = read_table(spark, os.path.join(data_root(), "odd"), "display_log")
     work = tempfile.mkdtemp(prefix="tsv-", dir="/tmp")
