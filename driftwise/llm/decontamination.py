@@ -15,6 +15,9 @@ share of them.
 Every place in every text where a window of a stretch's size could match is
 walked. A place is left out only if too few of its word pairs occur in the
 benchmark for any stretch of that size to be within its share of the edits.
+
+Items of fewer than five words would match too much with an edit, so they are
+found by equal words alone.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ RECALL = 0.98
 SAMPLED = 3
 #: At the most edits allowed, about this share of a walk's positions still agrees.
 AGREEMENT = 0.5
+#: Shorter items are found by equal words alone.
 LEAST_WORDS = 5
 STEPS = 64
 #: Items of more words are cut into stretches.
@@ -63,6 +67,15 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return (mix(words[:-1] * np.uint64(3) + words[1:]) % np.uint64(_PAIR_CELLS)).astype(np.int64)
 
 
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each word on, where there are as many."""
+    count = max(0, len(words) - size + 1)
+    run = np.zeros(count, np.uint64)
+    for j in range(size):
+        run += mix(words[j : j + count] + np.uint64(j + 1))
+    return mix(run)
+
+
 class Benchmark:
     """Items as word hashes, with the keys of their walks."""
 
@@ -77,6 +90,13 @@ class Benchmark:
         self.seeds = rng.integers(1, 2**63, self.repeats, dtype=np.uint64)
         stretches = [(i, a, b) for i, item in enumerate(self.items) for a, b in _stretches(len(item))]
         sizes = _size_classes(max((b - a for _, a, b in stretches), default=0))
+        self.short = []
+        for size in range(1, LEAST_WORDS):
+            members = np.array([i for i, item in enumerate(self.items) if len(item) == size], np.int64)
+            if len(members):
+                keys = np.concatenate([_runs(self.items[i], size) for i in members])
+                order = np.argsort(keys, kind="stable")
+                self.short.append((size, keys[order], members[order]))
         self.pairs = np.zeros(_PAIR_CELLS, bool)
         self.classes = []
         bits = self._bits(words)
@@ -114,12 +134,13 @@ class Benchmark:
 
     def find(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, edits, begin, end), by word positions, of the best match of each item in each text."""
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        yield from self._find_short(words, first, text)
         if len(words) < LEAST_WORDS:
             return
         known = np.r_[self.pairs[_pairs(words)], False]
         known[first[1:-1][first[1:-1] > 0] - 1] = False
         total = np.r_[0, np.cumsum(known)]
-        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
         bits = self._bits(words)
         candidates = set()
         for low, high, samples, tables in self.classes:
@@ -153,6 +174,19 @@ class Benchmark:
         for (doc, item), (edits, a, b) in best.items():
             yield doc, item, edits, a, b
 
+    def _find_short(self, words: np.ndarray, first: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """The first place of each short item in each text."""
+        for size, table, members in self.short:
+            keys = _runs(words, size)
+            left, right = np.searchsorted(table, keys, "left"), np.searchsorted(table, keys, "right")
+            within = np.arange(len(keys)) + size <= first[1:][text[: len(keys)]]
+            seen = set()
+            for k in np.flatnonzero((right > left) & within).tolist():
+                for item in members[left[k] : right[k]].tolist():
+                    if (text[k], item) not in seen:
+                        seen.add((text[k], item))
+                        yield int(text[k]), item, 0, k, k + size
+
 
 def closest(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     """(edits, begin, end) of the part of ``words`` with the least edit distance to ``item``."""
@@ -207,8 +241,8 @@ def benchmark_passages(
     A passage counts if at most ``most_edits`` of the item's words are changed,
     inserted or deleted; case and white space don't matter. Exact passages are
     always found, and others with a chance of at least about ``recall``. Items
-    of fewer than five words say too little and are never searched. Null and
-    empty texts have no passages; repeated rows each have theirs.
+    of fewer than five words are found only unchanged; those without words never.
+    Null and empty texts have no passages; repeated rows each have theirs.
     """
     spark = docs.sparkSession
     found = spark.createDataFrame([], "doc_id long, item_id long, edits int, item_words int, begin int, end int")

@@ -19,6 +19,7 @@ import html
 import re
 from collections import deque
 from collections.abc import Iterator
+from math import isqrt
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -36,11 +37,14 @@ _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 #: Elements that never hold main text.
 ASIDE_ELEMENTS = frozenset("nav footer aside form menu dialog button".split())
-#: Words in an element's class, id or role that mark it as no main text.
+#: Words in an element's class, id or role that mark it as no main text. Those of the second group
+#: are everyday words too (``market-share``), so they count only alone or with a word for a part of a page.
 ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?"
-    r"|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|promoted|related|replies"
-    r"|search|share|sharing|sidebar|social|sponsored?|subscribe|toolbar|widgets?)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|breadcrumbs?|comments?|complementary|contentinfo|cookies?"
+    r"|disqus|footer|masthead|modal|nav|navbar|navigation|newsletter|popup|promo|sidebar|sponsored|toolbar)(?:$|[\s_-])"
+    r"|(?:^|\s)(?:site[_-]|page[_-]|top[_-]|social[_-])?(?:banner|menu|notices?|promoted|related|replies|search|share|sharing"
+    r"|social|sponsors?|subscribe|widgets?)"
+    r"(?:[_-](?:area|articles|bar|block|box|buttons?|container|form|icons?|items?|links?|list|media|panel|posts|section|stories|wrapper))?(?:$|\s)",
     re.IGNORECASE,
 )
 MAIN_ELEMENTS = frozenset(("article", "main"))
@@ -104,6 +108,42 @@ def page_lines(page: str) -> list[Line]:
     return lines
 
 
+def _common_subsequence(a: list[str], b: list[str]) -> Iterator[int]:
+    """The positions in ``a`` of a longest common subsequence with ``b``, last one first.
+
+    A row of the table of lengths is kept as one integer: bit j is 0 where the
+    length grows with b[j]. Only every n-th row is kept, n being the square root
+    of their number; the way back computes the rows between them again.
+    """
+    places: dict[str, int] = {}
+    for j, line in enumerate(b):
+        places[line] = places.get(line, 0) | 1 << j
+    full = (1 << len(b)) - 1
+
+    def rows(row: int, lines: list[str]) -> Iterator[int]:
+        for line in lines:
+            hit = row & places.get(line, 0)
+            row = (row + hit | row - hit) & full
+            yield row
+
+    step = max(1, isqrt(len(a)))
+    kept = [full]
+    for k in range(0, len(a), step):
+        *_, last = rows(kept[-1], a[k : k + step])
+        kept.append(last)
+    j = len(b) - 1
+    for k in range((len(a) - 1) // step, -1, -1):
+        block = [kept[k], *rows(kept[k], a[k * step : (k + 1) * step])]
+        for i in range(len(block) - 1, 0, -1):
+            while j >= 0 and block[i] >> j & 1:
+                j -= 1
+            if j < 0:
+                return
+            if block[i - 1] >> j & 1:
+                yield k * step + i - 1
+                j -= 1
+
+
 def shared_lines(lines: list[str], other: list[str]) -> set[int]:
     """The positions in ``lines`` of a longest common subsequence with ``other``."""
     start = 0
@@ -116,20 +156,7 @@ def shared_lines(lines: list[str], other: list[str]) -> set[int]:
     common = set(lines[start : len(lines) - end]) & set(other[start : len(other) - end])
     a = [i for i in range(start, len(lines) - end) if lines[i] in common]
     b = [x for x in other[start : len(other) - end] if x in common]
-    longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            same = lines[a[i]] == b[j]
-            longest[i][j] = longest[i + 1][j + 1] + 1 if same else max(longest[i + 1][j], longest[i][j + 1])
-    i = j = 0
-    while i < len(a) and j < len(b):
-        if lines[a[i]] == b[j]:
-            found.add(a[i])
-            i, j = i + 1, j + 1
-        elif longest[i + 1][j] >= longest[i][j + 1]:
-            i += 1
-        else:
-            j += 1
+    found.update(a[i] for i in _common_subsequence([lines[i] for i in a], b))
     return found
 
 

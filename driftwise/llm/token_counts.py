@@ -16,6 +16,7 @@ replaces what the failed attempt left.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,24 +105,36 @@ def apply_batch(ledger: str, batch: int, changes: DataFrame, vocabulary: str, ve
     return True
 
 
-def totals(spark: SparkSession, ledger: str) -> DataFrame:
-    """(source, lang, version, documents, tokens) over all batches of a ledger."""
+def totals(spark: SparkSession, ledger: str, through: int | None = None) -> DataFrame:
+    """(source, lang, version, documents, tokens) over all batches of a ledger, or those up to number ``through``."""
+    counted = spark.read.schema(f"{_TOTAL}, batch long").parquet(f"{ledger}/totals")
+    if through is not None:
+        counted = counted.where(F.col("batch") <= through)
     return (
-        spark.read.schema(f"{_TOTAL}, batch long")
-        .parquet(f"{ledger}/totals")
-        .groupBy("source", "lang", "version")
+        counted.groupBy("source", "lang", "version")
         .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         .where("documents != 0")
     )
 
 
 def document_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token totals of ``documents``: all of them are loaded, then those labelled toxic are taken down."""
+    """Token totals of ``documents`` as they stand after each of three batches.
+
+    Batch 1 loads all documents. Batch 2 revises those with needless white space:
+    runs of blanks become one, and none is left at either end. Batch 3 takes down
+    those labelled toxic.
+    """
     ledger, vocabulary = shared_folder(spark, "token-ledger"), tokenizer_file("byte_bpe_50k.json")
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text", F.lit(False).alias("deleted"))
+    tidy = docs.withColumn("tidy", F.trim(F.regexp_replace("text", "[ \\t]+", " "))).where("tidy != text")
     toxic = read_table(spark, tables_dir, "labels").where("toxic = 1").select("doc_id")
-    apply_batch(ledger, 1, docs.withColumn("deleted", F.lit(False)), vocabulary, "byte_bpe_50k")
     down = docs.drop("text").join(toxic, "doc_id", "left_semi")
-    down = down.withColumns({"text": F.lit(None).cast("string"), "deleted": F.lit(True)})
-    apply_batch(ledger, 2, down, vocabulary, "byte_bpe_50k")
-    return totals(spark, ledger)
+    batches = [
+        docs,
+        tidy.drop("text").withColumnRenamed("tidy", "text"),
+        down.withColumns({"text": F.lit(None).cast("string"), "deleted": F.lit(True)}),
+    ]
+    for number, changes in enumerate(batches, 1):
+        apply_batch(ledger, number, changes, vocabulary, "byte_bpe_50k")
+    after = [totals(spark, ledger, n).select(F.lit(n).alias("batch"), "*") for n in range(1, len(batches) + 1)]
+    return reduce(DataFrame.union, after)

@@ -86,6 +86,13 @@ def test_page_markup_that_holds_no_main_text():
     assert main_text(page_lines("<nav>menu<article>text"), None) == "text"
 
 
+def test_everyday_words_in_class_names_keep_their_text():
+    """A page made up for the test."""
+    page = """<article><div class="market-share">Share rose</div><p id="related-work">Others</p><div class="job-search-tips">Tips</div>
+      <div class="share-buttons">Post</div><div class="social-share">Like</div><div class="search">Find</div><div class="site-menu">Home</div></article>"""
+    assert main_text(page_lines(page), None) == "Share rose Others Tips"
+
+
 def test_pages_without_a_main_element_lose_what_their_neighbour_shares(spark):
     page = "<div>Menu</div><div>Today</div><p>{0} first</p><p>Read on</p><p>{0} last</p><div>Imprint</div>"
     rows = [(i, f"http://a.example/{'xy'[i % 2]}/{i}", page.format(f"n{i}"), "t") for i in range(6)]
@@ -125,8 +132,8 @@ def test_texts_of_runs_of_copies_lose_the_template():
 
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = np.random.default_rng(2)
-    for _ in range(200):
-        a, b = (list(rng.choice(list("abcd"), rng.integers(0, 9))) for _ in range(2))
+    for n in range(300):
+        a, b = (list(rng.choice(list("abcd"), rng.integers(0, 9 if n % 3 else 70))) for _ in range(2))
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
         for i, x in enumerate(a):
             for j, y in enumerate(b):
@@ -182,6 +189,15 @@ def test_long_benchmark_passages_are_found_wherever_the_edits_are(size, place):
     assert found <= {(i, i) for i in range(40)} and len(found) >= 39
 
 
+def test_short_benchmark_items_are_found_unchanged_only(spark):
+    texts = ["a Blue\nmoon rose", "blue", "moon", "a blue moons rose", "blue moon blue moon", None, "", "Rose"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "blue moon"), (2, "ROSE"), (3, "a blue moon rose"), (4, " ")], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.edits, r.begin, r.end) for r in benchmark_passages(docs, items).collect())
+    assert [x[:3] for x in found] == [(0, 1, 0), (0, 2, 0), (0, 3, 0), (3, 2, 0), (4, 1, 0), (7, 2, 0)]
+    assert found[0][3] == 2 and found[4][3] == 0
+
+
 def test_stored_documents_with_benchmark_items_are_found(spark, sf001, documents):
     items = spark.read.parquet(f"{sf001}/benchmark.parquet").collect()
     exact = {(i, r.item_id) for r in items for i, text in documents if r.text in text}
@@ -210,12 +226,15 @@ def test_token_totals_of_the_stored_documents(spark, sf001):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), {}
     toxic = {r.doc_id for r in spark.read.parquet(f"{sf001}/labels.parquet").where("toxic = 1").collect()}
     for r in spark.read.parquet(f"{sf001}/documents.parquet").collect():
-        if r.doc_id not in toxic:
-            total = expected.setdefault((r.source, r.lang), [0, 0])
-            total[0] += 1
-            total[1] += len(tokenizer.encode(r.text or "", add_special_tokens=False).ids)
+        text = r.text or ""
+        tidy = re.sub("[ \t]+", " ", text).strip(" ")
+        for batch, now in enumerate((text, tidy, None if r.doc_id in toxic else tidy), 1):
+            if now is not None:
+                total = expected.setdefault((batch, r.source, r.lang), [0, 0])
+                total[0] += 1
+                total[1] += len(tokenizer.encode(now, add_special_tokens=False).ids)
     rows = document_token_totals(spark, sf001).collect()
-    assert {(r.source, r.lang): [r.documents, r.tokens] for r in rows} == expected
+    assert {(r.batch, r.source, r.lang): [r.documents, r.tokens] for r in rows} == expected
 
 
 def test_token_totals_follow_inserts_revisions_and_deletes(spark):
