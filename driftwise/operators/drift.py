@@ -6,9 +6,8 @@ of exponentially growing buckets and drops the oldest buckets while two parts
 of the window have significantly different means. Spark reduces the rows of
 each stream to *panes* first (count, sum and squared deviations of a run of
 consecutive rows, a partial aggregation that shuffles one small row per pane);
-only the pane table is folded, one task per stream key. The pane size grows with
-the stream so that a single stream never hands more than ``max_panes`` summaries
-to one task. Cuts therefore fall on pane edges.
+only the pane table is folded, one task per stream key, which reads it in order
+and never holds more than a batch of it. Cuts therefore fall on pane edges.
 """
 
 from __future__ import annotations
@@ -125,8 +124,8 @@ class Adwin:
 
 ALARM_FIELDS = [
     T.StructField("instance", T.LongType()),
-    T.StructField("window_before", T.IntegerType()),
-    T.StructField("window_after", T.IntegerType()),
+    T.StructField("window_before", T.LongType()),
+    T.StructField("window_after", T.LongType()),
     T.StructField("detector", T.StringType()),
 ]
 

@@ -60,7 +60,7 @@ def last_alarm_before(snaps: DataFrame, alarms: DataFrame) -> DataFrame:
 def flag_drift_snapshots(runs: DataFrame, curves: DataFrame, alarms: DataFrame) -> DataFrame:
     """Long learning-curve table with run labels and ``drift_detected`` for
     snapshots whose interval [previous instance, instance) holds an alarm."""
-    snaps = distinct_snapshots(curves).join(F.broadcast(labelled_runs(runs).select("run_id")), "run_id", "left_semi")
+    snaps = distinct_snapshots(curves).join(labelled_runs(runs).select("run_id"), "run_id", "left_semi")
     hits = next_snapshot_of_alarm(snaps, distinct_alarms(alarms)).filter(F.col("instance").isNotNull())
     flagged = hits.select("run_id", "instance").distinct().withColumn("_hit", F.lit(True))
     r = labelled_runs(runs).select("run_id", "suite", "dataset", "model", "selector")

@@ -40,7 +40,7 @@ def label_drift_scan(stream: DataFrame, label: str) -> DataFrame:
     """
     ctr = local_ctr(stream, label, 10000, 5000).select(
         F.lit("local_ctr").alias("kind"), "seq", "window_rows", "ctr_percent",
-        F.lit(None).cast("int").alias("window_before"), F.lit(None).cast("int").alias("window_after"),
+        F.lit(None).cast("bigint").alias("window_before"), F.lit(None).cast("bigint").alias("window_after"),
     )
     alarms = detect_drift(stream.select("seq", label), label, delta=ADWIN_DELTA).select(
         F.lit("alarm").alias("kind"), F.col("instance").alias("seq"), F.lit(None).cast("bigint").alias("window_rows"),

@@ -155,7 +155,7 @@ FROM totals"""
 
 def whole_stream_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC over all predictions of the stream, ties in score averaged."""
-    return ev.whole_auc(_predictions(spark, tables_dir))
+    return ev.whole_auc(_predictions(spark, tables_dir), lambda counts: materialize(spark, counts, "score-counts"))
 
 
 WHOLE_STREAM_AUC_SQL = f"""WITH {IMPRESSIONS_STREAM_SQL}, {STAND_IN_PREDICTIONS_SQL},

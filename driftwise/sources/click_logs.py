@@ -62,9 +62,12 @@ def _empty_to_null(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def read_click_csv(spark: SparkSession, path: str, schema: T.StructType = IMPRESSIONS_SCHEMA) -> DataFrame:
-    """Comma-separated log with a header line, read with a declared schema; an empty field is missing."""
-    return _empty_to_null(spark.read.options(**_TEXT_OPTIONS).csv(path, header=True, schema=schema))
+def read_click_csv(spark: SparkSession, path: str, schema: T.StructType = IMPRESSIONS_SCHEMA, line_breaks: bool = True) -> DataFrame:
+    """Comma-separated log with a header line, read with a declared schema; an empty field is missing.
+
+    Without ``line_breaks`` inside fields, many tasks can read one file.
+    """
+    return _empty_to_null(spark.read.options(**_TEXT_OPTIONS | {"multiLine": line_breaks}).csv(path, header=True, schema=schema))
 
 
 def read_click_tsv(
@@ -72,9 +75,13 @@ def read_click_tsv(
     path: str,
     schema: T.StructType = DISPLAY_LOG_SCHEMA,
     columns: list[str] | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Headerless tab-separated log with supplied column names; an empty field is missing."""
-    df = _empty_to_null(spark.read.options(**_TEXT_OPTIONS).csv(path, sep="\t", header=False, schema=schema))
+    """Headerless tab-separated log with supplied column names; an empty field is missing.
+
+    Without ``line_breaks`` inside fields, many tasks can read one file.
+    """
+    df = _empty_to_null(spark.read.options(**_TEXT_OPTIONS | {"multiLine": line_breaks}).csv(path, sep="\t", header=False, schema=schema))
     return df.select(*columns) if columns else df
 
 

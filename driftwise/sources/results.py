@@ -1,7 +1,9 @@
 """Run results as header CSV files: write per suite, read back with a declared schema.
 
 Text with commas or quotes is quoted with doubled quotes, null is an empty
-field, NaN is written as ``NaN``, and leading or trailing spaces are kept.
+field, empty text is ``<empty>``, NaN is written as ``NaN``, and leading or
+trailing spaces are kept. A text that reads ``<empty>`` itself, or so after
+backslashes, gets one more backslash.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from driftwise.session import folder_exists
 
 # Stands for empty text in the files, so that it differs from null.
 _EMPTY = "<empty>"
+_LIKE_EMPTY = r"^\\*<empty>\z"
 _CSV = {
     "header": True,
     "quote": '"',
@@ -50,15 +53,22 @@ DRIFT_SCHEMA = T.StructType(
 KINDS = {"summary": SUMMARY_SCHEMA, "long": LONG_SCHEMA, "drifts": DRIFT_SCHEMA}
 
 
+def _texts(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+
+
 def write_results(df: DataFrame, path: str) -> None:
     """One header CSV folder; a rerun replaces it."""
-    df.write.mode("overwrite").options(**_CSV).csv(path)
+    marked = {c: F.when(F.col(c).rlike(_LIKE_EMPTY), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in _texts(df.schema)}
+    df.withColumns(marked).write.mode("overwrite").options(**_CSV).csv(path)
 
 
 def read_results(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     rows = spark.read.options(**_CSV).schema(schema).csv(path)
-    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
-    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
+    return rows.withColumns({
+        c: F.when(F.col(c) == _EMPTY, "").when(F.col(c).rlike(_LIKE_EMPTY), F.substr(c, F.lit(2))).otherwise(F.col(c))
+        for c in _texts(schema)
+    })
 
 
 def write_suites(tables: Mapping[str, DataFrame], root: str) -> list[str]:

@@ -89,6 +89,27 @@ def test_first_periodic_selection_equals_direct_top_k(spark, tables):
     assert per[0]["changed"] == (sorted(ranked) != list(range(dl.TOP_K)))
 
 
+def test_static_selection_equals_direct_top_k(spark, tables):
+    stream = dl._stream(spark, tables).toPandas()
+    gains = _brute_gains(stream[stream["seq"] < 5000])
+    want = sorted(gains, key=lambda f: (-round(gains[f], 12), f))[:7]
+    rows = dl.static_top_k_features(spark, tables).orderBy("rank").collect()
+    assert [(r["rank"], r["feature"]) for r in rows] == list(enumerate(want, 1))
+    assert all(r["ig"] == pytest.approx(gains[r["feature"]], abs=1e-9) for r in rows)
+
+
+def test_selection_changes_follow_from_the_selections(spark):
+    tables = os.path.join(data_root(), "sf0.1")
+    held, want = set(range(7)), []
+    for r in dl.periodic_top_k_features(spark, tables).orderBy("rows_seen").collect():
+        new = set(r["selected"])
+        if new != held:
+            want.append((r["rows_seen"], sorted(new - held), sorted(held - new)))
+        held = new
+    got = [tuple(r) for r in dl.selection_changes(spark, tables).orderBy("rows_seen").collect()]
+    assert got == want and got
+
+
 def test_gain_shift_at_midpoint_equals_direct_computation(spark):
     tables = os.path.join(data_root(), "sf0.1")
     stream = dl._stream(spark, tables).toPandas().sort_values("seq")

@@ -60,6 +60,16 @@ def test_one_arff_file_is_read_by_many_tasks_in_order(spark):
     assert table.columns == ["seq", "first one", "class", "last"] and [tuple(r) for r in back] == want
 
 
+def test_result_texts_come_back_as_written(spark):
+    from driftwise.sources.results import read_results, write_results
+
+    texts = ["<empty>", "", None, "\\<empty>", "\\\\<empty>", "a <empty>", "<empty>\n", ' "q", ']
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    path = tempfile.mkdtemp(prefix="results-", dir="/tmp") + "/out"
+    write_results(df, path)
+    assert [r["t"] for r in read_results(spark, path, df.schema).orderBy("id").collect()] == texts
+
+
 def test_missing_arff_file_is_an_error(spark):
     with pytest.raises(AnalysisException):
         read_arff(spark, "/tmp/no-such-folder/f.arff")
