@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from driftwise.operators import ensemble as ens
 from driftwise.operators.drift import Adwin, detect_drift, inject_drift
-from driftwise.operators.hoeffding import HoeffdingTree, Member, train_block
+from driftwise.operators.hoeffding import HoeffdingTree, Member, learning_steps, train_block
 from driftwise.operators.ordering import with_sequence
 from driftwise.operators.reports import gate_alarms
 
@@ -380,3 +380,30 @@ def test_gain_shifts_of_many_alarms_match_each_alone(spark, sf0001):
             part = rows.where((F.col("seq") >= low) & (F.col("seq") < high))
             for r in information_gain(part, *features).collect():
                 assert found[t, r.feature][side] == pytest.approx(r.ig, abs=1e-9)
+
+
+def test_detector_skips_only_tests_that_cannot_cut():
+    """Every split that the window's bound would cut is still found, and few summaries need the full test."""
+    tests = 0
+
+    class Counted(Adwin):
+        def _has_cut(self):
+            nonlocal tests
+            tests += 1
+            return super()._has_cut()
+
+    rng, det, alarms = np.random.default_rng(3), Counted(), 0
+    for i in range(4000):
+        wrong = float(rng.binomial(32, 0.2 if i // 1000 % 2 == 0 else 0.35))
+        alarms += det.add(32, wrong, wrong - wrong * wrong / 32)
+        assert not Adwin._has_cut(det) and det.width == sum(det.n)
+    assert alarms >= 3 and tests < 2000
+
+
+def test_learning_steps_grow_with_the_stream():
+    steps = [s for s, _ in zip(learning_steps(5000), range(200))]
+    assert [end for _, end, _ in steps[:-1]] == [start for start, _, _ in steps[1:]]
+    assert all(end - start == 5000 for start, end, _ in steps if start < 200_000)
+    assert all(end - start <= max(5000, start / 20) for start, end, _ in steps)
+    assert sum(start < 20_000_000 for start, _, _ in steps) < 150
+    assert next(learning_steps(5000, 1_234_567)) == next(s for s in steps if s[1] > 1_234_567)
