@@ -51,3 +51,17 @@ def test_stream_range_reads_push_the_seq_filter(spark):
     plan = _formatted(block)
     pushed = re.search(r"PushedFilters: \[([^\]]*)\]", plan)
     assert pushed and "seq" in pushed.group(1)
+
+
+def test_windows_are_ranked_without_joining_values(spark):
+    """Values made up for the test. Ranks within a window need no join; the one left looks up where a search lands."""
+    from driftwise.operators.selection import information_gain, numeric_bins, long_features
+
+    rows = spark.range(300).select((F.col("id") % 3).alias("w"), (F.col("id") % 2).cast("int").alias("label"),
+                                   F.when(F.col("id") % 7 > 0, F.col("id") % 11).cast("double").alias("x"))
+    long = long_features(rows.withColumn("scope", F.col("w")), [(0, F.col("x"))], [], ["scope", "label"])
+    plan = numeric_bins(long, ["scope"])._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"Join", plan)) == 1
+    got = {r["scope"]: r["ig"] for r in information_gain(rows, [(0, F.col("x"))], [], F.col("w")).collect()}
+    for w in range(3):
+        assert got[w] == pytest.approx(information_gain(rows.where(F.col("w") == w), [(0, F.col("x"))], []).first()["ig"])
