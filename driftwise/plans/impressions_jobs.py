@@ -16,7 +16,7 @@ from driftwise.operators import profile as _pr
 from driftwise.operators.ensemble import weighted_vote_columns
 from driftwise.operators.ordering import keyed_history, stream_prefix as take_prefix
 from driftwise.operators.segments import click_rate_changes
-from driftwise.operators.selection import information_gain as _information_gain, rank_features as _rank
+from driftwise.operators.selection import nominal_gains as _nominal_gains, rank_features as _rank
 from driftwise.operators.trees import Leaf, Split, score_tree
 from driftwise.operators.windows import local_ctr
 from driftwise.plans.materialize import materialize
@@ -382,7 +382,7 @@ def information_gain_categorical(spark: SparkSession, tables_dir: str) -> DataFr
     """IG (bits) of each raw categorical column about click, each taken as nominal, ranked."""
     rows = _deduped(spark, tables_dir, False)
     nominal = [(i, F.col(c)) for i, c in enumerate(CATEGORICAL_LOG_COLUMNS)]
-    ig = _information_gain(rows, [], nominal, label="click")
+    ig = _nominal_gains(rows, nominal, (0, 1), "click")
     names = F.element_at(F.array(*[F.lit(c) for c in CATEGORICAL_LOG_COLUMNS]), F.col("feature") + 1)
     return _rank(ig).select("rank", names.alias("feature_name"), "ig")
 

@@ -65,3 +65,17 @@ def test_windows_are_ranked_without_joining_values(spark):
     got = {r["scope"]: r["ig"] for r in information_gain(rows, [(0, F.col("x"))], [], F.col("w")).collect()}
     for w in range(3):
         assert got[w] == pytest.approx(information_gain(rows.where(F.col("w") == w), [(0, F.col("x"))], []).first()["ig"])
+
+
+def test_nominal_gains_shuffle_each_value_once(spark):
+    """Values made up for the test, some missing and one column empty."""
+    from driftwise.operators.selection import information_gain, nominal_gains
+
+    rows = spark.range(500).select((F.col("id") % 5 == 0).cast("int").alias("label"), F.lit(None).cast("string").alias("none"),
+                                   F.when(F.col("id") % 4 > 0, F.col("id") % 10).cast("string").alias("v"))
+    features = [(0, F.col("v")), (1, F.col("none"))]
+    gains = nominal_gains(rows, features, (0, 1))
+    plan = gains._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2 and "Join" not in plan
+    want = {r["feature"]: r["ig"] for r in information_gain(rows, [], features).collect()}
+    assert {r["feature"]: r["ig"] for r in gains.collect()} == pytest.approx(want) and want[0] > 0
