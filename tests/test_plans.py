@@ -79,3 +79,14 @@ def test_nominal_gains_shuffle_each_value_once(spark):
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2 and "Join" not in plan
     want = {r["feature"]: r["ig"] for r in information_gain(rows, [], features).collect()}
     assert {r["feature"]: r["ig"] for r in gains.collect()} == pytest.approx(want) and want[0] > 0
+
+
+def test_token_signs_follow_the_digest_without_number_conversion(spark):
+    from hashlib import md5
+
+    from driftwise.functions.columns import token_sign
+
+    df = spark.range(40).select(F.concat(F.lit("site="), "id").alias("t")).select("t", token_sign(F.col("t")).alias("sign"))
+    assert "conv(" not in df._jdf.queryExecution().analyzed().toString()
+    for r in df.collect():
+        assert r["sign"] == (1.0 if int(md5(r["t"].encode()).hexdigest()[8:16], 16) % 2 == 0 else -1.0)
