@@ -407,3 +407,19 @@ def test_learning_steps_grow_with_the_stream():
     assert all(end - start <= max(5000, start / 20) for start, end, _ in steps)
     assert sum(start < 20_000_000 for start, _, _ in steps) < 150
     assert next(learning_steps(5000, 1_234_567)) == next(s for s in steps if s[1] > 1_234_567)
+
+
+def test_predictions_are_the_same_however_many_blocks_are_written_together(spark, tmp_path, monkeypatch):
+    from driftwise.operators import backtest
+
+    rows = spark.range(3000).select(
+        F.col("id").alias("seq"), F.array((F.col("id") % 7).cast("double"), (F.col("id") % 5).cast("double")).alias("features"),
+        (F.col("id") % 7 > 3).cast("int").alias("label"))
+    cfg = backtest.BacktestConfig(model="HT", block=500)
+    together = backtest.run_backtest(spark, rows, 2, 3000, cfg, str(tmp_path / "a")).predictions
+    assert len(list((tmp_path / "a" / "predictions").iterdir())) == 1
+    monkeypatch.setattr(backtest, "NODES_HELD", 0)
+    apart = backtest.run_backtest(spark, rows, 2, 3000, cfg, str(tmp_path / "b")).predictions
+    assert len(list((tmp_path / "b" / "predictions").iterdir())) == 6
+    assert sorted(together.collect()) == sorted(apart.collect())
+    assert together.where("seq >= 2500 AND (p >= 0.5) = (label = 1)").count() == 500

@@ -90,3 +90,32 @@ def test_token_signs_follow_the_digest_without_number_conversion(spark):
     assert "conv(" not in df._jdf.queryExecution().analyzed().toString()
     for r in df.collect():
         assert r["sign"] == (1.0 if int(md5(r["t"].encode()).hexdigest()[8:16], 16) % 2 == 0 else -1.0)
+
+
+def test_hashed_tokens_follow_their_digests_whatever_repeats(spark):
+    from driftwise.functions.columns import token_hash, token_sign
+    from driftwise.operators.features import hashed_token_columns
+
+    df = spark.range(60).select("id", (F.col("id") % 3).alias("a"), F.when(F.col("id") % 4 > 0, F.concat(F.lit("é"), "id")).alias("b"))
+    tokens = [("a", F.col("a")), ("b", F.col("b"))]
+    hashed = hashed_token_columns(df, tokens, 7)
+    texts = [F.concat(F.lit(f"{t}="), F.coalesce(v.cast("string"), F.lit("nan"))) for t, v in tokens]
+    facts = [x for t in texts for x in (token_hash(t) % 7, token_sign(t))]
+    for _, got, bucket, sign, other, its in hashed.select("id", "hashed", *facts).collect():
+        expected = [0.0] * 7
+        expected[bucket] += sign
+        expected[other] += its
+        assert got == expected
+    # One pass over whole batches: no digest of every row's tokens is left in the plan.
+    assert "md5" not in hashed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_all_files_share_a_block_of_a_landed_feature_stream(spark, tmp_path):
+    from driftwise.plans.materialize import land_striped
+
+    land_striped(spark.range(20000).select((19999 - F.col("id")).alias("seq")), str(tmp_path / "s"), partitions=8)
+    back = spark.read.parquet(str(tmp_path / "s"))
+    assert back.count() == back.distinct().count() == 20000
+    per_file = back.where("seq >= 5000 AND seq < 10000").groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) == 8
+    assert max(r["count"] for r in per_file) <= 1024
