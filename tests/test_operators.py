@@ -382,6 +382,25 @@ def test_gain_shifts_of_many_alarms_match_each_alone(spark, sf0001):
                 assert found[t, r.feature][side] == pytest.approx(r.ig, abs=1e-9)
 
 
+def test_rows_around_alarms_are_not_copied_for_each_alarm(spark):
+    """Values made up for the test, some missing. Alarms on every row still meet each row three times at most."""
+    from driftwise.operators.selection import gain_shifts, information_gain
+
+    i = F.col("id")
+    rows = spark.range(600).select(
+        i.alias("seq"), (i % 3 == 0).cast("int").alias("label"), F.when(i % 7 > 0, i % 12).cast("double").alias("x"),
+        F.lit(None).cast("double").alias("none"), F.when(i % 5 > 0, i % 6).cast("string").alias("v"))
+    features = [(0, F.col("x")), (1, F.col("none"))], [(2, F.col("v"))]
+    shifts = gain_shifts(rows, spark.range(600).select(i.alias("alarm_at")), 100, *features)
+    plan = shifts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "Join Inner" not in plan
+    found = {(r.alarm_at, r.feature): (r.ig_before, r.ig_after) for r in shifts.collect()}
+    assert {t for t, _ in found} == set(range(25, 501))
+    for side, part in enumerate([rows.where("seq >= 150 AND seq < 250"), rows.where("seq >= 250 AND seq < 350")]):
+        for r in information_gain(part, *features).collect():
+            assert found[250, r.feature][side] == pytest.approx(r.ig, abs=1e-9)
+
+
 def test_detector_skips_only_tests_that_cannot_cut():
     """Every split that the window's bound would cut is still found, and few summaries need the full test."""
     tests = 0
