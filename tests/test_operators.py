@@ -401,6 +401,14 @@ def test_rows_around_alarms_are_not_copied_for_each_alarm(spark):
             assert found[250, r.feature][side] == pytest.approx(r.ig, abs=1e-9)
 
 
+def test_trailing_sums_buffer_a_block_as_often_for_many_values_as_for_one(spark):
+    from driftwise.operators.windows import rolling_stats
+
+    rows = spark.range(100).select(F.col("id").alias("seq"), *[(F.col("id") * k % 17).cast("double").alias(f"x{k}") for k in range(1, 6)])
+    plans = [rolling_stats(rows, {f"x{k}": F.col(f"x{k}") for k in range(1, n + 1)}, 10)._jdf.queryExecution().optimizedPlan().toString() for n in (1, 5)]
+    assert [plan.count("Window [") for plan in plans] == [3, 3]
+
+
 def test_detector_skips_only_tests_that_cannot_cut():
     """Every split that the window's bound would cut is still found, and few summaries need the full test."""
     tests = 0
