@@ -43,6 +43,16 @@ def test_scans_read_only_used_columns(spark):
     assert schemas and all(s <= {"id", "click", "hour", "line_no"} for s in schemas)
 
 
+def test_whole_rows_are_not_shuffled_to_drop_repeated_ids(spark):
+    """Rows made up for the test: ids that come once, twice at different lines, or not at all."""
+    from driftwise.sources.click_logs import first_delivery_by_id
+
+    rows = spark.createDataFrame([("a", 3), ("b", 1), ("a", 2), (None, 4), ("c", None), ("b", 5), ("d", 6), ("c", 7)], "id string, line_no long")
+    kept = first_delivery_by_id(rows.withColumn("site", F.concat("id", "line_no")))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.id, r.line_no, r.site) for r in kept.collect()) == [("a", 2, "a2"), ("b", 1, "b1"), ("c", 7, "c7"), ("d", 6, "d6")]
+
+
 def test_stream_range_reads_push_the_seq_filter(spark):
     folder = os.path.join(spark.sparkContext.getCheckpointDir(), "plan-range")
     spark.range(10000).select(F.col("id").alias("seq"), (F.col("id") % 2).alias("label")) \
