@@ -401,6 +401,18 @@ def test_rows_around_alarms_are_not_copied_for_each_alarm(spark):
             assert found[250, r.feature][side] == pytest.approx(r.ig, abs=1e-9)
 
 
+def test_median_loss_takes_logarithms_of_the_middle_only(monkeypatch):
+    from driftwise.operators import evaluation
+
+    rng, logs = np.random.default_rng(5), np.log
+    windows = [(np.round(rng.random(n), 2), rng.integers(0, 2, n)) for n in (1, 2, 3, 10, 999, 1000)]
+    wanted = [np.median(-logs(np.clip(np.where(y == 1, p, 1 - p), 1e-15, 1))) for p, y in windows]
+    monkeypatch.setattr(evaluation.np, "log", lambda x: pytest.fail("logarithms of a whole window") if np.size(x) > 2 else logs(x))
+    assert [evaluation.window_median_loss(p, y) for p, y in windows] == pytest.approx(wanted)
+    assert np.isnan(evaluation.window_median_loss(np.array([0.5, np.nan, 0.1]), np.array([1, 0, 1])))
+    assert np.isnan(evaluation.window_median_loss(np.array([]), np.array([])))
+
+
 def test_trailing_sums_buffer_a_block_as_often_for_many_values_as_for_one(spark):
     from driftwise.operators.windows import rolling_stats
 
